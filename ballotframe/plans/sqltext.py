@@ -15,6 +15,8 @@ from ballotframe.functions.lookups import (
 from ballotframe.functions.numbers import DECIMAL_FORM, INTEGER_FORM
 from ballotframe.functions.text import FULLWIDTH_DIGITS, MISSING_TOKENS, WHITESPACE
 
+__all__ = ["PARTY_ALIASES"]
+
 
 def quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"

@@ -182,3 +182,22 @@ def over_t(select: str) -> str:
 def over_b(select: str) -> str:
     """A query over B (T reduced to one row per logical key)."""
     return f"WITH t AS ({CANDIDATE_TABLE_SQL}), b AS ({DEDUPED_TABLE_SQL}) {select}"
+
+
+# T with each row's lineage and its object's landing time.
+CANDIDATE_LINEAGE_SQL = (
+    CANDIDATE_TABLE_SQL.replace("SELECT\n", "SELECT\n  object_name, line_no, landed_at,\n", 1).replace(
+        "FROM district_rows\n",
+        "FROM (SELECT d.*, l.landed_at FROM district_rows d LEFT JOIN landings l ON d.object_name = l.object_name)\n",
+        1,
+    )
+)
+
+# The merged table: per logical key, the row of the earliest landed object, lowest line first.
+MERGED_TABLE_SQL = f"""
+SELECT * EXCLUDE (rn, object_name, line_no, landed_at) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY election_year, district_code, name, party_normalized, votes
+    ORDER BY landed_at ASC NULLS LAST, object_name, line_no, {_TIE_BREAK}) AS rn
+  FROM ({CANDIDATE_LINEAGE_SQL})) WHERE rn = 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ballotframe.functions.text import clean_text
+from ballotframe.functions.text import WHITESPACE_CLASS, clean_text, col_of
 
 # Accepted spellings, compared after stripping and lower-casing.
 TRUE_SPELLINGS = ("1", "1.0", "true")
@@ -35,3 +35,15 @@ def flag_value(c: Column | str) -> Column:
 def flag_invalid(c: Column | str) -> Column:
     """True when a present value is not one of the accepted spellings."""
     return invalid_of_lower(F.lower(clean_text(c)))
+
+
+# A raw flag that is valid: an accepted spelling or a missing value, between optional white space.
+VALID_RAW_FLAG = (
+    f"^{WHITESPACE_CLASS}*(1|1\\.0|0|0\\.0|(?i:true)|(?i:false)|NA|nan|None)?{WHITESPACE_CLASS}*$"
+)
+
+
+def flag_invalid_raw(c: Column | str) -> Column:
+    """``flag_invalid`` as one pattern test on the raw value, without stripping first."""
+    c = col_of(c)
+    return F.coalesce(~c.rlike(VALID_RAW_FLAG), F.lit(False))

@@ -53,6 +53,13 @@ def infinite_of_stripped(s: Column | str) -> Column:
     return F.coalesce(F.replace(col_of(s), F.lit(","), F.lit("")).rlike(INFINITY_FORM), F.lit(False))
 
 
+def infinite_raw(c: Column | str) -> Column:
+    """``is_infinite_text`` behind a cheap guard: an infinity always contains an f."""
+    c = col_of(c)
+    maybe = (F.instr(c, "f") > 0) | (F.instr(c, "F") > 0)
+    return F.coalesce(maybe & is_infinite_text(c), F.lit(False))
+
+
 # Single-step forms over raw text, for use outside the load pipeline.
 
 

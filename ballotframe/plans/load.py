@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotframe.functions.flags import flag_invalid, flag_of_lower, flag_value, invalid_of_lower
+from ballotframe.functions.flags import flag_invalid, flag_invalid_raw, flag_of_lower, flag_value
 from ballotframe.functions.lookups import district_code, normalize_party, prefecture_code
 from ballotframe.functions.numbers import (
     count_of_numeric,
     decimal_of_numeric,
-    infinite_of_stripped,
-    is_infinite_text,
+    infinite_raw,
     numeric_text_of_clean,
     strict_of_clean,
 )
@@ -40,7 +39,8 @@ BAD_FLAG = "bad_flag"
 
 
 def _lineage(df: DataFrame) -> list[str]:
-    return [c for c in ("object_name", "line_no") if c in df.columns]
+    """Columns that pass through the cleaning stages unchanged."""
+    return [c for c in ("object_name", "line_no", "reason") if c in df.columns]
 
 
 def _stripped(raw: DataFrame) -> DataFrame:
@@ -49,11 +49,10 @@ def _stripped(raw: DataFrame) -> DataFrame:
 
 
 def _cleaned(stripped: DataFrame) -> DataFrame:
-    """Stage 2: missing tokens NULLed; infinity tests on the stripped counts."""
+    """Stage 2: missing tokens NULLed."""
     return stripped.select(
         *_lineage(stripped),
         *[null_if_missing(f).alias(f) for f in DISTRICT_FIELDS],
-        *[infinite_of_stripped(f).alias(f"_inf_{f}") for f in COUNT_FIELDS],
     )
 
 
@@ -66,29 +65,21 @@ def _parsed(cleaned: DataFrame) -> DataFrame:
         *keep,
         *[numeric_text_of_clean(f).alias(f) for f in numeric],
         *[F.lower(f).alias(f) for f in FLAG_FIELDS],
-        *[f"_inf_{f}" for f in COUNT_FIELDS],
     )
 
 
-def reject_reason_of_parsed() -> Column:
-    """Why a line cannot be loaded, or NULL when it can (over stage 3 columns)."""
-    infinite = F.lit(False)
-    for f in COUNT_FIELDS:
-        infinite = infinite | F.col(f"_inf_{f}")
-    bad_flag = F.lit(False)
-    for f in FLAG_FIELDS:
-        bad_flag = bad_flag | invalid_of_lower(F.col(f))
-    return F.when(infinite, F.lit(INFINITE_NUMBER)).when(bad_flag, F.lit(BAD_FLAG))
-
-
 def reject_reason() -> Column:
-    """Why a raw line cannot be loaded, or NULL when it can (over raw columns)."""
+    """Why a raw line cannot be loaded, or NULL when it can (over the raw columns).
+
+    Each test is one pattern on the raw value, so the check stays cheap when
+    Catalyst evaluates it as a filter next to the scan.
+    """
     infinite = F.lit(False)
     for f in COUNT_FIELDS:
-        infinite = infinite | is_infinite_text(f)
+        infinite = infinite | infinite_raw(f)
     bad_flag = F.lit(False)
     for f in FLAG_FIELDS:
-        bad_flag = bad_flag | flag_invalid(f)
+        bad_flag = bad_flag | flag_invalid_raw(f)
     return F.when(infinite, F.lit(INFINITE_NUMBER)).when(bad_flag, F.lit(BAD_FLAG))
 
 
@@ -126,8 +117,9 @@ def typed_with_reason(raw: DataFrame) -> DataFrame:
     Each field is stripped and normalised once, in staged projections that
     Catalyst keeps apart because their results are used more than once.
     """
-    parsed = _parsed(_cleaned(_stripped(raw)))
     lineage = _lineage(raw)
+    parsed = _parsed(_cleaned(_stripped(raw.withColumn("reason", reject_reason()))))
+    parsed = parsed.select(*[c for c in parsed.columns if c != "reason"], "reason")
     typed = parsed.select(
         *lineage,
         *[F.col(f) for f in TEXT_FIELDS],
@@ -135,7 +127,7 @@ def typed_with_reason(raw: DataFrame) -> DataFrame:
         *[strict_of_clean(f).alias(f) for f in STRICT_FIELDS],
         *[flag_of_lower(F.col(f)).alias(f) for f in FLAG_FIELDS],
         decimal_of_numeric("vshare").alias("vshare"),
-        reject_reason_of_parsed().alias("reason"),
+        "reason",
         prefecture_code("prefecture").alias("prefecture_code"),
     )
     derived = {

@@ -23,7 +23,10 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hash partitioning is deterministic without the local sort that a
+        # round-robin repartition needs to survive a task retry.
+        keys = [c for c in ("object_name", "line_no") if c in df.columns] or df.columns
+        return df.repartition(slots, *keys)
     return df
 
 

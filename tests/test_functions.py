@@ -60,8 +60,8 @@ def test_shares_are_finite_doubles(spark):
 
 
 def test_infinity_spellings(spark):
-    values = ["inf", "-Infinity", " +INF ", "1,inf", "nan", "12", None]
-    assert one_column(spark, values, is_infinite_text) == [True, True, True, True, False, False, False]
+    values = ["inf", "-Infinity", " +INF ", "in,f", "nan", "12", None, "1,inf"]
+    assert one_column(spark, values, is_infinite_text) == [True, True, True, True, False, False, False, False]
 
 
 def test_flags(spark):

@@ -70,7 +70,7 @@ def test_fix_duplicates_is_idempotent_and_clears_check(spark):
     assert repeated_keys(t, LOGICAL_KEY).count() == 2
     b = dedupe_candidates(t)
     assert repeated_keys(b, LOGICAL_KEY).count() == 0
-    assert sorted(map(tuple, dedupe_candidates(b).collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(tuple, dedupe_candidates(b).collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     kept = b.where(F.col("name") == "a").first()
     assert kept.prefecture == "東京"
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
 # Decimal places kept when a double (such as a published vote share) enters an
-# exact sum. The sources publish one or two decimals.
-SHARE_SCALE = 10
+# exact sum. The sources publish one or two decimals; six keep every published
+# digit while the units of a share still fit a long with room for large sums.
+SHARE_SCALE = 6
 
 
 def _floor_div(n: Column, d: Column) -> Column:
@@ -44,10 +45,12 @@ def pct(part: Column, whole: Column, places: int = 2) -> Column:
 
 
 def share_units(c: Column) -> Column:
-    """A double as an exact integer count of 10^-SHARE_SCALE units, for exact sums."""
-    return (
-        c.try_cast(f"decimal(38,{SHARE_SCALE})") * F.lit(10**SHARE_SCALE).cast(_WIDE)
-    ).cast(_WIDE)
+    """A double as an integer count of 10^-SHARE_SCALE units, for exact sums.
+
+    Exact for values with at most SHARE_SCALE decimals (the product lies within
+    an ulp of a whole number), and plain long arithmetic, so sums stay fast.
+    """
+    return F.floor(c * F.lit(float(10**SHARE_SCALE)) + F.lit(0.5))
 
 
 def exact_mean(units_sum: Column, count: Column, places: int, unit_scale: int = 0) -> Column:
@@ -64,4 +67,4 @@ def mean_of_shares(c: Column, places: int = 2) -> Column:
 
 def mean_of_integers(c: Column, places: int = 1) -> Column:
     """Aggregate: mean of the non-NULL integers in ``c``, rounded exactly."""
-    return exact_mean(F.sum(c.cast(_WIDE)), F.count(c), places)
+    return exact_mean(F.sum(c), F.count(c), places)

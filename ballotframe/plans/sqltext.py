@@ -15,8 +15,6 @@ from ballotframe.functions.lookups import (
 from ballotframe.functions.numbers import DECIMAL_FORM, INTEGER_FORM
 from ballotframe.functions.text import FULLWIDTH_DIGITS, MISSING_TOKENS, WHITESPACE
 
-__all__ = ["PARTY_ALIASES"]
-
 
 def quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
@@ -106,12 +104,12 @@ def pct(part: str, whole: str, places: int = 2) -> str:
 
 
 def share_units(expr: str) -> str:
-    return f"CAST(CAST({expr} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)"
+    return f"CAST(floor({expr} * 1000000.0 + 0.5) AS BIGINT)"
 
 
 def mean_share(expr: str, places: int = 2) -> str:
     u = share_units(expr)
-    return round_ratio(f"sum({u})", f"count({u}) * 10000000000", places)
+    return round_ratio(f"sum({u})", f"count({u}) * 1000000", places)
 
 
 def mean_int(expr: str, places: int = 1) -> str:
@@ -119,9 +117,6 @@ def mean_int(expr: str, places: int = 1) -> str:
 
 
 # T: the typed candidate table from district_rows.
-_TEXT = ("prefecture", "district", "name", "yomi", "lastname", "firstname", "last_kana",
-         "first_kana", "party", "recommended", "status", "data_type")
-
 CANDIDATE_TABLE_SQL = f"""
 SELECT
   {clean('prefecture')} AS prefecture,

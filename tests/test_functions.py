@@ -122,3 +122,10 @@ def test_exact_rounding(spark, num, den, places, want):
 def test_pct_of_zero_whole_is_null(spark):
     df = spark.createDataFrame([(5, 0), (0, 5)], "a long, b long")
     assert [r[0] for r in df.select(pct(F.col("a"), F.col("b"))).collect()] == [None, 0.0]
+
+
+def test_every_prefecture_is_in_one_pr_block():
+    from ballotframe.plans.balance import BLOCK_OF_CODE, PR_BLOCKS
+
+    assert sorted(BLOCK_OF_CODE) == sorted(PREFECTURE_CODES.values())
+    assert sum(len(m) for m in PR_BLOCKS.values()) == 47 and len(PR_BLOCKS) == 11

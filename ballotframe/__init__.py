@@ -1,0 +1 @@
+"""Landing, cleaning and analysing candidate-level election results with PySpark."""

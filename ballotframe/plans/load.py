@@ -1,9 +1,11 @@
 """Typing, cleaning and loading landed district lines.
 
 ``typed_candidates`` is the whole transform from raw text lines to the typed
-candidate table. It is one narrow projection (no shuffle, no Python), shared
-by the batch load, the incremental load and every report. ``fix_duplicates``
-reduces the table to one row per logical key; most reports read its output.
+candidate table: a chain of narrow projections (no shuffle, no Python),
+shared by the batch load, the incremental load and every report. Lines that
+cannot be loaded get a ``reason`` and go to a quarantine instead.
+``dedupe_candidates`` reduces the table to one row per logical key; most
+reports read its output.
 """
 
 from __future__ import annotations

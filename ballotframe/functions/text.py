@@ -31,15 +31,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay.
-
-    Most values carry no padding, so the set-based trim only runs when the
-    first or last character is white space.
-    """
-    c = col_of(c)
-    spaces = list(WHITESPACE)
-    padded = F.substring(c, 1, 1).isin(spaces) | F.substring(c, -1, 1).isin(spaces)
-    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
+    """Remove leading and trailing Unicode white space; inner spaces stay."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def remove_all_whitespace(c: Column | str) -> Column:

@@ -247,7 +247,7 @@ def check_duplicates(spark: SparkSession, data_dir: str, limit: int = 20) -> Dat
     ).limit(limit)
 
 
-# ---- reference SQL ------------------------------------------------------
+# ---- cross-check SQL ------------------------------------------------------
 
 FIX_DUPLICATES_SQL = q.over_t(q.DEDUPED_TABLE_SQL)
 

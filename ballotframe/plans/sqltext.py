@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL that tests compare the queries with.
+"""Building blocks for the cross-check SQL that tests compare the queries with.
 
-The reference SQL is written for DuckDB over the landed tables, registered as
+The cross-check SQL is written for DuckDB over the landed tables, registered as
 views under their table names. It restates each query's rules independently
 of the DataFrame code; only the fixed lookup data is shared.
 """

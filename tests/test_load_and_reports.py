@@ -27,7 +27,7 @@ def cand(year, pref, dist, name, party, votes, win_smd="0", win_pr="0", **extra)
     return row
 
 
-def test_reference_row_cases(spark):
+def test_typical_row_cases(spark):
     raw = raw_lines(spark, [
         cand(2024, "東京都", "東京1区", " 山田太郎 ", "自民", "50,000", age="45", vshare="35.5", win_smd=1),
         cand(2024, "大阪府", "大阪3区", "佐藤", "新党X", "", age=None, win_smd="1", win_pr="0", duplicate="1"),

@@ -93,3 +93,29 @@ def test_revival_order_positions(spark, tiny_dir):
 
 def test_data_dir_is_used(small_dir):
     assert os.path.isdir(small_dir)
+
+
+def test_revival_order_flags_a_skipped_candidate(spark, tmp_path):
+    from ballotframe.sources.schemas import DISTRICT_FIELDS, PR_LIST_FIELDS
+
+    def district(obj, line, name, votes, win_smd, win_pr, dist="東京1区"):
+        values = dict.fromkeys(DISTRICT_FIELDS)
+        values.update(prefecture="東京", district=dist, name=name, party="自民", votes=votes, win_smd=win_smd,
+                      win_pr=win_pr, duplicate="1", election_year="2024", data_type="districts")
+        return (obj, line, *[values[f] for f in DISTRICT_FIELDS])
+
+    # Contest 1: x wins; a loses narrowly (ratio 90), b loses badly (ratio 50), but b is revived and a is not.
+    rows = [
+        district("o", 2, "x", "100", "1", "0"),
+        district("o", 3, "a", "90", "0", "0"),
+        district("o", 4, "b", "50", "0", "1"),
+    ]
+    cols = "object_name string, line_no long, " + ", ".join(f"{f} string" for f in DISTRICT_FIELDS)
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, cols).write.parquet(f"{folder}/district_rows.parquet")
+    entries = [("p", i + 2, "東京", "自民", n, "1", w, "pr_candidates", "2024") for i, (n, w) in enumerate([("a", "0"), ("b", "1")])]
+    pcols = "object_name string, line_no long, " + ", ".join(f"{f} string" for f in PR_LIST_FIELDS)
+    spark.createDataFrame(entries, pcols).write.parquet(f"{folder}/pr_list_rows.parquet")
+    got = {r.name_key: r for r in pr.revival_order_check(spark, folder).collect()}
+    assert (got["a"].position, got["b"].position) == (1, 2)
+    assert got["a"].order_ok and not got["b"].order_ok and got["b"].unelected_ahead == 1

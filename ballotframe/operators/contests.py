@@ -15,13 +15,26 @@ from pyspark.sql import functions as F
 CONTEST = ("election_year", "district_code")
 
 
-def with_contest_stats(df: DataFrame, stats: dict[str, Column], keys: Sequence[str] = CONTEST) -> DataFrame:
-    """Attach per-contest aggregates to every row; rows with a NULL key get NULLs."""
+def contest_aggregate(df: DataFrame, stats: dict[str, Column], keys: Sequence[str] = CONTEST) -> DataFrame:
+    """Aggregates per contest, leaving out rows whose last key (the district code) is NULL.
+
+    The NULL codes are grouped like any other and their group is dropped by a
+    flag aggregated alongside, rather than by a row filter: Catalyst would push
+    a row filter on a derived key below the dedup aggregate and derive the code
+    twice, once for the filter and once for the row.
+    """
     keys = list(keys)
-    agg = df.where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(
-        *[expr.alias(name) for name, expr in stats.items()]
+    return (
+        df.groupBy(*keys)
+        .agg(F.max(F.col(keys[-1]).isNotNull()).alias("_has_code"), *[e.alias(n) for n, e in stats.items()])
+        .where(F.col("_has_code"))
+        .drop("_has_code")
     )
-    return df.join(agg, on=keys, how="left")
+
+
+def with_contest_stats(df: DataFrame, stats: dict[str, Column], keys: Sequence[str] = CONTEST) -> DataFrame:
+    """Attach per-contest aggregates to every row; rows with a NULL key get NULLs."""
+    return df.join(contest_aggregate(df, stats, keys), on=list(keys), how="left")
 
 
 def top_two(

@@ -9,7 +9,7 @@ all samples of a band are compared exactly.
 Within a band's bucket each document is compared with one leader, not with every
 other. The leader is the document that meets most others over all bands: among
 altered copies, that is their original. Those unlike their leader choose a new
-one among themselves, until nobody is left.
+one among themselves, until they are few enough to be compared within one task.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 SLOTS, COMMON = 1 << 20, 0.01
 #: Sampling rounds weights to steps of an eighth in their natural logarithm; the comparison doesn't.
 STEPS_PER_E, WEIGHT_STEPS = 8, 128
+#: Entries of a bucket that one task compares with each other.
+FEW = 100
 #: Characters of text, and shingles of one document, handled at a time.
 TEXT_HELD, SHINGLES_HELD = 1 << 22, 1024
 
@@ -157,24 +159,30 @@ def signatures(docs: DataFrame, rare: np.ndarray) -> DataFrame:
     return docs.select("id", "text").mapInArrow(signed, "id long, words_digest binary, buckets array<long>")
 
 
+def _alike(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two bags, given as distinct shingles and their weights, have the least similarity or more."""
+    _, a, b = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
+    common = np.minimum(one[1][a], other[1][b]).sum(dtype=np.float64)
+    return common >= SIMILARITY * (one[1].sum(dtype=np.float64) + other[1].sum(dtype=np.float64) - common)
+
+
+def _bag(text: str | None, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (found, times, _), = _shingles([text])
+    return found, _weights(found, times, rare)
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """The rows of ``pairs`` (``id``, ``leader``) whose texts have the least similarity or more."""
+    """The rows of ``pairs`` (``id``, ``leader``) whose texts are alike."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple = (None, None, None)
+        last, theirs = None, None
         for batch in batches:
-            ids, leaders, texts, others = (c.to_pylist() for c in batch.columns)
+            _, leaders, texts, others = (c.to_pylist() for c in batch.columns)
             kept = []
             for row, leader in enumerate(leaders):
-                (found, times, _), = _shingles([texts[row]])
-                if leader != last[0]:
-                    (theirs, often, _), = _shingles([others[row]])
-                    last = leader, theirs, _weights(theirs, often, rare)
-                own = _weights(found, times, rare)
-                _, a, b = np.intersect1d(found, last[1], assume_unique=True, return_indices=True)
-                common = np.minimum(own[a], last[2][b]).sum(dtype=np.float64)
-                every = own.sum(dtype=np.float64) + last[2].sum(dtype=np.float64) - common
-                if common >= SIMILARITY * every:
+                if leader != last:
+                    last, theirs = leader, _bag(others[row], rare)
+                if _alike(_bag(texts[row], rare), theirs):
                     kept.append(row)
             alike = pa.array(kept, pa.int64())
             yield pa.RecordBatch.from_arrays([c.take(alike) for c in batch.columns[:2]], names=["id", "leader"])
@@ -184,28 +192,49 @@ def _similar(pairs: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
     return joined.select("id", "leader", "text", "leader_text").mapInArrow(compare, "id long, leader long")
 
 
+def _settled(entries: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
+    """Links that join all alike documents of each bucket, of which none has more than ``FEW`` entries."""
+
+    def settle(table: pa.Table) -> pa.Table:
+        ids, bags = table["id"].to_pylist(), [_bag(t, rare) for t in table["text"].to_pylist()]
+        group, links = list(range(len(ids))), []
+        for i in range(len(ids)):
+            for j in range(i):
+                if group[i] != group[j] and _alike(bags[i], bags[j]):
+                    links.append((ids[i], ids[j]))
+                    group = [group[j] if g == group[i] else g for g in group]
+        return pa.table({"id": pa.array([x for x, _ in links], pa.int64()), "leader": pa.array([x for _, x in links], pa.int64())})
+
+    return entries.select("bucket", "id").join(docs, "id").groupBy("bucket").applyInArrow(settle, "id long, leader long")
+
+
 def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -> DataFrame | None:
     """Verified links between documents that share a bucket; ``entries`` has ``bucket`` and ``id``."""
     spark, turn, found = docs.sparkSession, 0, []
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
-    entries = entries.join(shared, "bucket")
+
+    def crowded(table: DataFrame) -> DataFrame:
+        """The entries of buckets with more than one, and the number of entries as ``met``."""
+        shared = table.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
+        return table.join(shared, "bucket")
+
+    entries = crowded(entries)
     popular = entries.groupBy("id").agg(F.sum("met").alias("popularity"))
-    entries.drop("met").join(popular, "id").write.parquet(f"{folder}/entries_0")
-    while True:
-        entries = spark.read.parquet(f"{folder}/entries_{turn}")
+    entries.join(popular, "id").write.parquet(f"{folder}/entries_0")
+    entries = spark.read.parquet(f"{folder}/entries_0")
+    while not entries.isEmpty():
         leaders = entries.groupBy("bucket").agg(
-            F.max(F.struct("popularity", (-F.col("id")).alias("smaller"))).alias("first"), F.count("*").alias("left")
-        ).where("left > 1").select("bucket", (-F.col("first.smaller")).alias("leader"))
-        led = entries.join(leaders, "bucket").where("id <> leader")
-        if led.isEmpty():
-            break
-        _similar(led.select("id", "leader").distinct(), docs, rare).write.parquet(f"{folder}/links_{turn}")
-        found.append(f"{folder}/links_{turn}")
-        led.join(spark.read.parquet(found[-1]), ["id", "leader"], "left_anti").drop("leader").write.parquet(
-            f"{folder}/entries_{turn + 1}"
-        )
+            F.max(F.struct("popularity", (-F.col("id")).alias("smaller"))).alias("first")
+        ).select("bucket", (-F.col("first.smaller")).alias("leader"))
+        led = entries.drop("met").join(leaders, "bucket").where("id <> leader")
+        _similar(led.select("id", "leader").distinct(), docs, rare).write.parquet(f"{folder}/led_{turn}")
+        rest = crowded(led.join(spark.read.parquet(f"{folder}/led_{turn}"), ["id", "leader"], "left_anti").drop("leader"))
         turn += 1
-    return spark.read.parquet(*found) if found else None
+        rest.write.parquet(f"{folder}/entries_{turn}")
+        rest = spark.read.parquet(f"{folder}/entries_{turn}")
+        _settled(rest.where(F.col("met") <= FEW), docs, rare).write.parquet(f"{folder}/settled_{turn}")
+        found += [f"{folder}/led_{turn - 1}", f"{folder}/settled_{turn}"]
+        entries = rest.where(F.col("met") > FEW)
+    return spark.read.schema("id long, leader long").parquet(*found) if found else None
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

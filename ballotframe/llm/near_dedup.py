@@ -37,7 +37,7 @@ SLOTS, COMMON = 1 << 20, 0.01
 #: Sampling rounds weights to steps of an eighth in their natural logarithm; the comparison doesn't.
 STEPS_PER_E, WEIGHT_STEPS = 8, 128
 #: Entries of a bucket that one task compares with each other.
-FEW = 100
+FEW = 1000
 #: Characters of text, and shingles of one document, handled at a time.
 TEXT_HELD, SHINGLES_HELD = 1 << 22, 1024
 
@@ -192,17 +192,37 @@ def _similar(pairs: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
     return joined.select("id", "leader", "text", "leader_text").mapInArrow(compare, "id long, leader long")
 
 
+def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """Pairs of alike bags that join all that are alike, directly or by others.
+
+    One bag after another looks its shingles up in lists of the bags that have them.
+    """
+    sizes = [len(found) for found, _ in bags]
+    found, weight = (np.concatenate(x) for x in zip(*bags))
+    order = np.argsort(found, kind="stable")
+    found, weight, owner = found[order], weight[order], np.repeat(np.arange(len(bags)), sizes)[order]
+    total, group = np.array([w.sum(dtype=np.float64) for _, w in bags]), np.arange(len(bags))
+    for i, (own, own_weight) in enumerate(bags):
+        common = np.zeros(len(bags))
+        for at in range(0, len(own), SHINGLES_HELD):
+            part = own[at : at + SHINGLES_HELD]
+            begin, end = np.searchsorted(found, part), np.searchsorted(found, part, side="right")
+            n = end - begin
+            place = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+            least = np.minimum(weight[place], np.repeat(own_weight[at : at + SHINGLES_HELD], n))
+            common += np.bincount(owner[place], least, minlength=len(bags))
+        for j in np.flatnonzero(common[:i] >= SIMILARITY * (total[i] + total[:i] - common[:i])):
+            if group[i] != group[j]:
+                group[group == group[i]] = group[j]
+                yield i, int(j)
+
+
 def _settled(entries: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
     """Links that join all alike documents of each bucket, of which none has more than ``FEW`` entries."""
 
     def settle(table: pa.Table) -> pa.Table:
-        ids, bags = table["id"].to_pylist(), [_bag(t, rare) for t in table["text"].to_pylist()]
-        group, links = list(range(len(ids))), []
-        for i in range(len(ids)):
-            for j in range(i):
-                if group[i] != group[j] and _alike(bags[i], bags[j]):
-                    links.append((ids[i], ids[j]))
-                    group = [group[j] if g == group[i] else g for g in group]
+        ids = table["id"].to_pylist()
+        links = [(ids[i], ids[j]) for i, j in _alike_pairs([_bag(t.as_py(), rare) for t in table["text"]])]
         return pa.table({"id": pa.array([x for x, _ in links], pa.int64()), "leader": pa.array([x for _, x in links], pa.int64())})
 
     return entries.select("bucket", "id").join(docs, "id").groupBy("bucket").applyInArrow(settle, "id long, leader long")

@@ -52,7 +52,8 @@ def _shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
         ends = np.cumsum(counts)
         rolled = np.zeros(len(words), np.uint64)
         for k in range(SHINGLE_WORDS):
-            rolled[: len(words) - k] = rolled[: len(words) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
+            left = max(len(words) - k, 0)
+            rolled[:left] = rolled[:left] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
         for end, n in zip(ends.tolist(), counts.tolist()):
             own = words[end - n : end]
             if n >= SHINGLE_WORDS:

@@ -37,10 +37,11 @@ def url_key(url: Column) -> Column:
     Scheme, user and fragment are left out. A null URL has the empty key.
     """
     rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?|#.*$", "")
-    host = F.lower(F.regexp_extract(rest, r"^[^/?]*", 0))
-    path = F.substr(rest, F.char_length(host) + 1)
+    host = F.lower(F.regexp_extract(rest, r"^[^/?:]*", 0))
+    port = F.regexp_extract(rest, r"^[^/?:]*(:[^/?]*)", 1)
+    path = F.regexp_replace(rest, r"^[^/?]*", "")
     return F.when(F.coalesce(url, F.lit("")) == "", "").otherwise(
-        F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), path)
+        F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")"), path)
     )
 
 

@@ -59,7 +59,7 @@ def _shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
             if n >= SHINGLE_WORDS:
                 found, times = np.unique(mix(rolled[end - n : end - SHINGLE_WORDS + 1]), return_counts=True)
             else:
-                found = mix(own.sum(keepdims=True) + np.uint64(n)) if n else own
+                found = mix((own * np.arange(1, 2 * n, 2, dtype=np.uint64)).sum(keepdims=True)) if n else own
                 times = np.ones(len(found), np.int64)
             yield found, times, hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 

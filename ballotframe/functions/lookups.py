@@ -41,35 +41,61 @@ def alias_table(groups: Mapping[str, tuple[str, ...]] = PARTY_ALIAS_GROUPS) -> d
 
 PARTY_ALIASES = alias_table()
 
-# Prefectures in JIS X 0401 code order (01 to 47), by short name.
-PREFECTURE_SHORT_NAMES = (
-    "北海道 青森 岩手 宮城 秋田 山形 福島 茨城 栃木 群馬 "
-    "埼玉 千葉 東京 神奈川 新潟 富山 石川 福井 山梨 長野 "
-    "岐阜 静岡 愛知 三重 滋賀 京都 大阪 兵庫 奈良 和歌山 "
-    "鳥取 島根 岡山 広島 山口 徳島 香川 愛媛 高知 福岡 "
-    "佐賀 長崎 熊本 大分 宮崎 鹿児島 沖縄"
-).split()
+# Prefecture codes of JIS X 0401, by official name.
+PREFECTURE_CODES = {
+    "北海道": "01",
+    "青森県": "02",
+    "岩手県": "03",
+    "宮城県": "04",
+    "秋田県": "05",
+    "山形県": "06",
+    "福島県": "07",
+    "茨城県": "08",
+    "栃木県": "09",
+    "群馬県": "10",
+    "埼玉県": "11",
+    "千葉県": "12",
+    "東京都": "13",
+    "神奈川県": "14",
+    "新潟県": "15",
+    "富山県": "16",
+    "石川県": "17",
+    "福井県": "18",
+    "山梨県": "19",
+    "長野県": "20",
+    "岐阜県": "21",
+    "静岡県": "22",
+    "愛知県": "23",
+    "三重県": "24",
+    "滋賀県": "25",
+    "京都府": "26",
+    "大阪府": "27",
+    "兵庫県": "28",
+    "奈良県": "29",
+    "和歌山県": "30",
+    "鳥取県": "31",
+    "島根県": "32",
+    "岡山県": "33",
+    "広島県": "34",
+    "山口県": "35",
+    "徳島県": "36",
+    "香川県": "37",
+    "愛媛県": "38",
+    "高知県": "39",
+    "福岡県": "40",
+    "佐賀県": "41",
+    "長崎県": "42",
+    "熊本県": "43",
+    "大分県": "44",
+    "宮崎県": "45",
+    "鹿児島県": "46",
+    "沖縄県": "47",
+}
 
 # Suffixes of full prefecture names: 都, 道, 府 and 県.
 PREFECTURE_SUFFIXES = ("都", "道", "府", "県")
 
 
-def full_prefecture_name(short: str) -> str:
-    """The official name: 東京 gains 都, 京都 and 大阪 gain 府, 北海道 stays, the rest gain 県."""
-    if short == "北海道":
-        return short
-    if short == "東京":
-        return "東京都"
-    if short in ("京都", "大阪"):
-        return short + "府"
-    return short + "県"
-
-
-PREFECTURE_CODES = {
-    full_prefecture_name(short): f"{i:02d}" for i, short in enumerate(PREFECTURE_SHORT_NAMES, 1)
-}
-
-
 def _literal_map(table: Mapping[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for kv in sorted(table.items()) for x in kv])
 

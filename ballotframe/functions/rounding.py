@@ -12,10 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
-# Decimal places kept when a double (such as a published vote share) enters an
-# exact sum. The sources publish one or two decimals; six keep every published
-# digit while the units of a share still fit a long with room for large sums.
-SHARE_SCALE = 6
 
 
 def _floor_div(n: Column, d: Column) -> Column:
@@ -44,27 +40,16 @@ def pct(part: Column, whole: Column, places: int = 2) -> Column:
     return round_ratio(part.cast(_WIDE) * F.lit(100).cast(_WIDE), whole, places)
 
 
-def share_units(c: Column) -> Column:
-    """A double as an integer count of 10^-SHARE_SCALE units, for exact sums.
-
-    Exact for values with at most SHARE_SCALE decimals (the product lies within
-    an ulp of a whole number), and plain long arithmetic, so sums stay fast.
-    """
-    return F.floor(c * F.lit(float(10**SHARE_SCALE)) + F.lit(0.5))
-
-
-def exact_mean(units_sum: Column, count: Column, places: int, unit_scale: int = 0) -> Column:
-    """Mean of values summed as integer units of 10^-unit_scale, rounded exactly."""
-    den = count.cast(_WIDE) * F.lit(10**unit_scale).cast(_WIDE)
-    return round_ratio(units_sum, den, places)
+def exact_share(c: Column) -> Column:
+    """A published share as the decimal it is printed as, for exact sums."""
+    return c.try_cast("decimal(38,18)")
 
 
 def mean_of_shares(c: Column, places: int = 2) -> Column:
-    """Aggregate: mean of the non-NULL doubles in ``c`` (decimal exact), rounded."""
-    units = share_units(c)
-    return exact_mean(F.sum(units), F.count(units), places, SHARE_SCALE)
+    """Aggregate: mean of the non-NULL doubles in ``c``, summed exactly and rounded once."""
+    return F.round(F.sum(exact_share(c)) / F.count(c), places).cast("double")
 
 
 def mean_of_integers(c: Column, places: int = 1) -> Column:
     """Aggregate: mean of the non-NULL integers in ``c``, rounded exactly."""
-    return exact_mean(F.sum(c), F.count(c), places)
+    return round_ratio(F.sum(c), F.count(c), places)

@@ -33,8 +33,17 @@ def contest_aggregate(df: DataFrame, stats: dict[str, Column], keys: Sequence[st
 
 
 def with_contest_stats(df: DataFrame, stats: dict[str, Column], keys: Sequence[str] = CONTEST) -> DataFrame:
-    """Attach per-contest aggregates to every row; rows with a NULL key get NULLs."""
-    return df.join(contest_aggregate(df, stats, keys), on=list(keys), how="left")
+    """Attach per-contest aggregates to every row; rows without a code get NULLs.
+
+    A NULL year is a year like any other. Rows without a code belong to no
+    contest; each joins under a key of its own, so they don't meet in one task.
+    """
+    *years, code = keys
+    totals = contest_aggregate(df, stats, keys).withColumnsRenamed({k: f"_{k}" for k in keys})
+    matched = F.coalesce(F.col(code), F.concat(F.lit("none "), F.xxhash64(*df.columns).cast("string"))) == F.col(f"_{code}")
+    for year in years:
+        matched = matched & F.col(year).eqNullSafe(F.col(f"_{year}"))
+    return df.join(totals, matched, "left").drop(*[f"_{k}" for k in keys])
 
 
 def top_two(

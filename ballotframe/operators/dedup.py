@@ -1,8 +1,9 @@
 """Choosing one row per key and finding repeated keys.
 
-Both are hash aggregations with a map-side partial step, so a key that holds
-a large share of all rows is reduced inside each map task before the shuffle
-instead of being sorted in one task.
+Both are aggregations with a map-side partial step, so a key that holds a large
+share of all rows is reduced inside each map task before the shuffle. Keeping a
+whole row makes Spark sort by the key before and after the shuffle, so pass only
+the columns that are needed.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ def first_per_group(
 
     ``ordering`` holds sortable expressions compared left to right; to sort a
     column descending, pass its negation, and put an ``isNull``/``isNotNull``
-    test before a column to place its NULLs. A hash aggregate, so hot groups
-    are reduced map-side.
+    test before a column to place its NULLs. Hot groups are reduced map-side.
     """
     parts = [o.alias(f"_o{i}") for i, o in enumerate(ordering)]
     first = F.min(F.struct(*parts, *[F.col(c) for c in payload])).alias("_first")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotframe.functions.lookups import PREFECTURE_CODES, full_prefecture_name
+from ballotframe.functions.lookups import PREFECTURE_CODES
 from ballotframe.functions.rounding import pct
 from ballotframe.plans import sqltext as q
 from ballotframe.plans.load import deduplicated_candidates
@@ -33,9 +33,10 @@ PR_BLOCKS = {
 }
 
 BLOCK_OF_CODE = {
-    PREFECTURE_CODES[full_prefecture_name(short)]: block
+    code: block
     for block, members in PR_BLOCKS.items()
-    for short in members
+    for name, code in PREFECTURE_CODES.items()
+    if name in members or name[:-1] in members
 }
 
 

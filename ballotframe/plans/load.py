@@ -10,6 +10,8 @@ reports read its output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from ballotframe.functions.text import clean_text, null_if_missing, strip
 from ballotframe.operators.dedup import keep_first_per_key, repeated_keys
 from ballotframe.plans import sqltext as q
 from ballotframe.sources.schemas import CANDIDATE_COLUMNS, DISTRICT_FIELDS, LOGICAL_KEY
-from ballotframe.sources.tables import read_table, spread
+from ballotframe.sources.tables import read_table
 
 TEXT_FIELDS = (
     "prefecture", "district", "name", "yomi", "lastname", "firstname", "last_kana",
@@ -156,14 +158,30 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNotNull()).select(*lineage, "reason")
 
 
-def dedupe_candidates(table: DataFrame) -> DataFrame:
-    """One row per logical key, keeping a row with the smallest prefecture (NULL first)."""
-    return keep_first_per_key(table, LOGICAL_KEY, ["prefecture"])
+# Copies with the same key and prefecture are told apart by these columns first, then by the rest.
+TIE_COLUMNS = (
+    "win_smd", "win_pr", "vshare", "age", "previous", "duplicate", "prefecture_code", "district", "status",
+)
+
+
+def dedupe_candidates(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per logical key, keeping a row with the smallest prefecture (NULL first).
+
+    With ``columns``, all of them from ``TIE_COLUMNS``, the other columns are
+    neither read nor shuffled. The columns before the last one needed stay, so
+    that the same row is kept whatever a report needs.
+    """
+    order = [*TIE_COLUMNS, *[c for c in table.columns if c not in TIE_COLUMNS]]
+    if columns is not None:
+        last = max((TIE_COLUMNS.index(c) + 1 for c in columns), default=0)
+        order = [*TIE_COLUMNS[:last], *LOGICAL_KEY, "prefecture"]
+    kept = keep_first_per_key(table.select(*order), LOGICAL_KEY, ["prefecture"])
+    return kept.select(*[c for c in table.columns if c in order])
 
 
 def district_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed district line, repeats kept."""
-    return spread(read_table(spark, data_dir, "district_rows"))
+    return read_table(spark, data_dir, "district_rows")
 
 
 def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +189,9 @@ def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_candidates(district_lines(spark, data_dir))
 
 
-def deduplicated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """B: the candidate table with one row per logical key."""
-    return dedupe_candidates(candidate_table(spark, data_dir))
+def deduplicated_candidates(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """B: the candidate table with one row per logical key, or just ``columns`` of it beside the key."""
+    return dedupe_candidates(candidate_table(spark, data_dir), columns)
 
 
 # ---- registered queries -------------------------------------------------
@@ -233,11 +251,6 @@ def district_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fix_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """B: one row per logical key of the loaded table."""
-    return deduplicated_candidates(spark, data_dir)
-
-
 def check_duplicates(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The logical keys that occur more than once in the loaded table, most repeated first."""
     repeats = repeated_keys(candidate_table(spark, data_dir), LOGICAL_KEY)

@@ -48,7 +48,7 @@ def party_votes_by_year_of(b: DataFrame) -> DataFrame:
 
 def party_votes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per party and year: candidates, winners, votes, average share and age, win rate."""
-    return party_votes_by_year_of(deduplicated_candidates(spark, data_dir))
+    return party_votes_by_year_of(deduplicated_candidates(spark, data_dir, ["win_smd", "win_pr", "vshare", "age"]))
 
 
 PARTY_VOTES_BY_YEAR_SQL = q.over_b(f"""
@@ -86,7 +86,7 @@ def party_summary_of(b: DataFrame) -> DataFrame:
 
 def party_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """View of party performance and candidate profile per year, saved as ``party_summary``."""
-    view = party_summary_of(deduplicated_candidates(spark, data_dir))
+    view = party_summary_of(deduplicated_candidates(spark, data_dir, ["win_smd", "win_pr", "vshare", "age", "previous", "duplicate"]))
     view.createOrReplaceTempView("party_summary")
     return view
 
@@ -119,7 +119,7 @@ PARTY_RANKING_SQL = q.over_b(f"SELECT * FROM ({PARTY_SUMMARY_SELECT}) WHERE elec
 
 def party_vote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total district votes per party and year (the vote trend line chart)."""
-    b = deduplicated_candidates(spark, data_dir)
+    b = deduplicated_candidates(spark, data_dir, [])
     return (
         b.groupBy(*YEAR_PARTY).agg(F.sum("votes").alias("total_votes"))
         .orderBy(F.asc("election_year"), F.desc("total_votes"))
@@ -134,7 +134,7 @@ FROM b GROUP BY election_year, party_normalized
 
 def winners_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """District winners and their votes per party and year."""
-    b = deduplicated_candidates(spark, data_dir)
+    b = deduplicated_candidates(spark, data_dir, ["win_smd"])
     return (
         b.where(F.col("win_smd"))
         .groupBy(*YEAR_PARTY)
@@ -164,7 +164,7 @@ def prefecture_summary_of(b: DataFrame) -> DataFrame:
 
 def prefecture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """View of party strength per prefecture and year, saved as ``prefecture_summary``."""
-    view = prefecture_summary_of(deduplicated_candidates(spark, data_dir))
+    view = prefecture_summary_of(deduplicated_candidates(spark, data_dir, ["prefecture_code", "win_smd", "vshare"]))
     view.createOrReplaceTempView("prefecture_summary")
     return view
 
@@ -236,7 +236,7 @@ def prefecture_analysis_of(b: DataFrame) -> DataFrame:
 
 def prefecture_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winning party's share of its prefecture's districts and votes, per year."""
-    return prefecture_analysis_of(deduplicated_candidates(spark, data_dir))
+    return prefecture_analysis_of(deduplicated_candidates(spark, data_dir, ["prefecture_code", "win_smd"]))
 
 
 PREFECTURE_ANALYSIS_SQL = q.over_b(f"""
@@ -298,7 +298,7 @@ def election_comparison_of(b: DataFrame, earlier: int = 2021, later: int = 2024)
 
 def election_comparison(spark: SparkSession, data_dir: str, earlier: int = 2021, later: int = 2024) -> DataFrame:
     """Seat and vote change per party between two elections, with percentage changes."""
-    return election_comparison_of(deduplicated_candidates(spark, data_dir), earlier, later)
+    return election_comparison_of(deduplicated_candidates(spark, data_dir, ["win_smd"]), earlier, later)
 
 
 ELECTION_COMPARISON_SQL = q.over_b(f"""
@@ -367,7 +367,7 @@ def contest_top_two_of(b: DataFrame) -> DataFrame:
 
 def swing_districts(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The closest district races: leader, runner-up and the margin in votes and percent."""
-    races = contest_top_two_of(deduplicated_candidates(spark, data_dir))
+    races = contest_top_two_of(deduplicated_candidates(spark, data_dir, ["district"]))
     return races.orderBy(
         F.desc("election_year"), F.asc("vote_margin"), F.asc("district_code"),
         F.asc("prefecture"), F.asc("district"),

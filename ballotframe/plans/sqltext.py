@@ -103,13 +103,13 @@ def pct(part: str, whole: str, places: int = 2) -> str:
     return round_ratio(f"CAST({part} AS HUGEINT) * 100", whole, places)
 
 
-def share_units(expr: str) -> str:
-    return f"CAST(floor({expr} * 1000000.0 + 0.5) AS BIGINT)"
+def exact_share(expr: str) -> str:
+    return f"CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18))"
 
 
 def mean_share(expr: str, places: int = 2) -> str:
-    u = share_units(expr)
-    return round_ratio(f"sum({u})", f"count({u}) * 1000000", places)
+    units = f"CAST({exact_share(expr)} * 1000000000000 AS HUGEINT)"
+    return round_ratio(f"sum({units})", f"count({expr}) * 1000000000000", places)
 
 
 def mean_int(expr: str, places: int = 1) -> str:
@@ -157,14 +157,16 @@ _COLUMNS = (
     "votes", "vshare", "data_type", "election_year",
 )
 _TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in _COLUMNS if c not in _KEY)
+_FIRST_COLUMNS = ("win_smd", "win_pr", "vshare", "age", "previous", "duplicate", "prefecture_code", "district", "status")
 
 # B: one row per logical key, the smallest prefecture first (NULL first); further
-# ties go to the row whose remaining columns sort first, so the choice is fixed.
+# ties go to the row whose winner flags and other first columns sort first, then the rest.
 DEDUPED_TABLE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY election_year, district_code, name, party_normalized, votes
-    ORDER BY prefecture ASC NULLS FIRST, {_TIE_BREAK}) AS rn
+    ORDER BY prefecture ASC NULLS FIRST, {', '.join(f'{c} ASC NULLS FIRST' for c in _FIRST_COLUMNS)},
+      {_TIE_BREAK}) AS rn
   FROM t) WHERE rn = 1
 """
 

@@ -14,20 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than slots.
-
-    Parquet splits at row-group boundaries, so a small file can feed only a
-    few tasks while the text cleaning that follows is CPU-bound. A large input
-    already has more splits than slots and is returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash partitioning is deterministic without the local sort that a
-        # round-robin repartition needs to survive a task retry.
-        keys = [c for c in ("object_name", "line_no") if c in df.columns] or df.columns
-        return df.repartition(slots, *keys)
-    return df
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. Any other fault of the file system is raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def shared_dir(spark: SparkSession) -> str:

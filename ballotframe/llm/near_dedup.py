@@ -242,6 +242,9 @@ def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -
     popular = entries.groupBy("id").agg(F.sum("met").alias("popularity"))
     entries.join(popular, "id").write.parquet(f"{folder}/entries_0")
     entries = spark.read.parquet(f"{folder}/entries_0")
+    # Most documents meet no other: the texts of the rest are set aside, so that later joins move only them.
+    docs.join(entries.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/texts")
+    docs = spark.read.parquet(f"{folder}/texts")
     while not entries.isEmpty():
         leaders = entries.groupBy("bucket").agg(
             F.max(F.struct("popularity", (-F.col("id")).alias("smaller"))).alias("first")

@@ -114,6 +114,9 @@ def test_revival_order_flags_a_skipped_candidate(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(rows, cols).write.parquet(f"{folder}/district_rows.parquet")
     entries = [("p", i + 2, "東京", "自民", n, "1", w, "pr_candidates", "2024") for i, (n, w) in enumerate([("a", "0"), ("b", "1")])]
+    entries += [("again", *e[1:]) for e in entries]
+    landings = "object_name string, landed_at timestamp"
+    spark.createDataFrame([("p", None), ("again", None)], landings).write.parquet(f"{folder}/landings.parquet")
     pcols = "object_name string, line_no long, " + ", ".join(f"{f} string" for f in PR_LIST_FIELDS)
     spark.createDataFrame(entries, pcols).write.parquet(f"{folder}/pr_list_rows.parquet")
     got = {r.name_key: r for r in pr.revival_order_check(spark, folder).collect()}

@@ -36,6 +36,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 SLOTS, COMMON = 1 << 20, 0.01
 #: Sampling rounds weights to steps of an eighth in their natural logarithm; the comparison doesn't.
 STEPS_PER_E, WEIGHT_STEPS = 8, 128
+#: Bits of the map of documents that share a bucket: 4 MB, however many documents there are.
+MAP_BITS = 1 << 25
 #: Entries of a bucket that one task compares with each other.
 FEW = 1000
 #: Characters of text, and shingles of one document, handled at a time.
@@ -229,6 +231,23 @@ def _settled(entries: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame
     return entries.select("bucket", "id").join(docs, "id").groupBy("bucket").applyInArrow(settle, "id long, leader long")
 
 
+def _among(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The documents whose ``id`` is in ``entries``.
+
+    A broadcast bitmap of hashed ids turns most others away before any text is
+    shuffled to the exact join. The fuller the map, the fewer it turns away.
+    """
+    slot = F.xxhash64("id").bitwiseAND(F.lit(MAP_BITS - 1))
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = entries.select(part.alias("part"), place.alias("place")).repartition("part")
+    bitmap = marks.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    likely = docs.join(F.broadcast(bitmap), (part == F.col("part")) & marked).select(docs.columns)
+    # An inner join: Spark would move a semi join below the one with the map.
+    return likely.join(entries.select("id").distinct(), "id")
+
+
 def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -> DataFrame | None:
     """Verified links between documents that share a bucket; ``entries`` has ``bucket`` and ``id``."""
     spark, turn, found = docs.sparkSession, 0, []
@@ -242,8 +261,8 @@ def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -
     popular = entries.groupBy("id").agg(F.sum("met").alias("popularity"))
     entries.join(popular, "id").write.parquet(f"{folder}/entries_0")
     entries = spark.read.parquet(f"{folder}/entries_0")
-    # Most documents meet no other: the texts of the rest are set aside, so that later joins move only them.
-    docs.join(entries.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/texts")
+    # Most documents meet no other. The texts of those that do are set aside, so that later joins move only them.
+    _among(docs, entries).write.parquet(f"{folder}/texts")
     docs = spark.read.parquet(f"{folder}/texts")
     while not entries.isEmpty():
         leaders = entries.groupBy("bucket").agg(

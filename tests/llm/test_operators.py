@@ -289,3 +289,10 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     nothing = language_id.learn(spark.createDataFrame([], "text string, lang string"))
     assert language_id.predict(docs_of(spark, ["abc"]), nothing).first().lang_pred == "und"
+
+
+def test_texts_that_share_a_bucket_are_all_set_aside(spark):
+    docs = spark.range(-500, 5000).selectExpr("id", "string(id) AS text")
+    entries = spark.range(-500, 5000, 7).selectExpr("id % 3 AS bucket", "id")
+    kept = near_dedup._among(docs, entries.union(entries))
+    assert sorted(r.id for r in kept.collect()) == list(range(-500, 5000, 7))

@@ -1,7 +1,7 @@
 """Linking rows of the same person across elections.
 
-People are nodes keyed by name and reading without white space. Two nodes
-are linked when they share a blocking key:
+People are nodes keyed by name and reading without white space; either may be
+missing. Two nodes are linked when they share a blocking key:
 
 * the same written name (reading variants),
 * the same reading and family name (given-name spelling variants),
@@ -24,8 +24,8 @@ from ballotframe.sources.tables import shared_dir
 
 
 def person_nodes(b: DataFrame) -> DataFrame:
-    """Rows with a name and reading, with their node id and blocking parts."""
-    rows = b.where(F.col("name").isNotNull() & F.col("yomi").isNotNull()).withColumns(
+    """Rows with a name or a reading, with their node id and blocking parts."""
+    rows = b.where(F.col("name").isNotNull() | F.col("yomi").isNotNull()).withColumns(
         {
             "name_key": remove_all_whitespace("name"),
             "yomi_key": remove_all_whitespace("yomi"),
@@ -33,7 +33,7 @@ def person_nodes(b: DataFrame) -> DataFrame:
             "first_key": remove_all_whitespace("firstname"),
         }
     )
-    return rows.withColumn("node", F.concat_ws("|", "name_key", "yomi_key"))
+    return rows.withColumn("node", F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in ("name_key", "yomi_key")]))
 
 
 def star_edges(nodes: DataFrame) -> DataFrame:
@@ -85,14 +85,22 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
 
 
 def candidate_identity_of(spark: SparkSession, b: DataFrame) -> DataFrame:
+    """Every row of ``b`` with its ``person_id`` and the number of that person's ``variants``.
+
+    A row with neither name nor reading is nobody in particular: both are NULL.
+    """
     nodes = person_nodes(b)
     vertices = nodes.select("node").distinct()
     labels = connected_components(spark, vertices, star_edges(nodes))
     people = labels.groupBy("label").agg(F.count(F.lit(1)).alias("variants"))
-    return nodes.join(labels, "node").join(people, "label").select(
-        "election_year", "district_code", "name", "yomi", "party_normalized", "votes",
-        F.col("label").alias("person_id"), F.col("variants").cast("long").alias("variants"),
+    payload = ["election_year", "district_code", "name", "yomi", "party_normalized", "votes"]
+    known = nodes.join(labels, "node").join(people, "label").select(
+        *payload, F.col("label").alias("person_id"), F.col("variants").cast("long").alias("variants")
+    )
+    unknown = b.where(F.col("name").isNull() & F.col("yomi").isNull()).select(
+        *payload, F.lit(None).cast("string").alias("person_id"), F.lit(None).cast("long").alias("variants")
     )
+    return known.unionByName(unknown)
 
 
 def candidate_identity(spark: SparkSession, data_dir: str) -> DataFrame:

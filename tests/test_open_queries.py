@@ -53,11 +53,17 @@ def test_identity_links_variants_but_not_strangers(spark):
         (2024, "13-02", "山田 太郎", "やまだ たろ", "山田", "太郎", "B", 4),     # reading
         (2024, "27-01", "佐藤 花子", "さとう はなこ", "佐藤", "花子", "C", 5),
         (2024, "27-02", "佐藤 一郎", "さとう いちろう", "佐藤", "一郎", "C", 6),
+        (2024, "27-03", "佐藤花子", None, "佐藤", "花子", "C", 7),              # no reading
+        (2024, "27-04", None, "さとう いちろう", "佐藤", "一郎", "C", 8),        # no name
+        (2024, "27-05", None, None, None, None, "C", 9),
+        (2024, "27-06", None, None, None, None, "C", 10),
     ]
     b = spark.createDataFrame(rows, cols)
     ids = {r.votes: r.person_id for r in identity.candidate_identity_of(spark, b).collect()}
     assert ids[1] == ids[2] == ids[3] == ids[4]
     assert len({ids[1], ids[5], ids[6]}) == 3
+    assert ids[7] == ids[5] and ids[8] == ids[6]
+    assert ids[9] is None and ids[10] is None and len(ids) == len(rows)
 
 
 def test_label_suggestions(spark, tiny_dir):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,9 +62,10 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
-            spelled = "".join(self.letters[b] for b in piece.encode())
+            # Printable ASCII characters are spelled as themselves.
+            spelled = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
             ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-            self.pieces[piece] = np.array(ids, dtype="<u4").tobytes()
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return self.pieces[piece]
 
     def _word(self, word: bytes) -> bytes:

@@ -30,7 +30,13 @@ IPV4 = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)"
 DATE = r"(?<![\d./-])(?:(?:1[6-9]|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:1[6-9]|20)\d\d)(?![\d/-]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)"
 CARD = r"(?<![\d+.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, IPV4, DATE, CARD, PHONE))
+#: How cards are printed, likelier layouts first. Each is tried from every number on, so that an
+#: expiry date, a security code or any other number beside a card doesn't hide it.
+CARD_LAYOUTS = (
+    r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}", r"\d{4}[ -]\d{6}[ -]\d{4}", r"\d{13,19}",
+    r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}", r"\d{4}(?:[ -]\d{3}){3}", r"\d{8}[ -]\d{8}", r"\d{6}[ -]\d{13}",
+)
+CARD_BEGIN, CARD_END = r"(?<![\d+.])", r"(?!\d|\.\d)"
 
 
 def _permute(value: Column, left: Column, right: Column, key: str, kind: str) -> Column:
@@ -153,6 +159,21 @@ def pseudonym(value: Column, key: str) -> Column:
     return chosen.otherwise(value)
 
 
+def _personal(text: Column) -> Column:
+    """The pattern of all personal values of one text, in which its cards stand as they are written there.
+
+    Only the check digit tells a card from the numbers around it, so the cards are looked up first.
+    """
+    layouts = [F.regexp_extract_all(text, F.lit(f"{CARD_BEGIN}(?=({p}){CARD_END})"), F.lit(1)) for p in CARD_LAYOUTS]
+    written = F.concat(*layouts, F.regexp_extract_all(text, F.lit(CARD), F.lit(0)))
+    cards = F.array_distinct(F.filter(written, lambda c: F.call_function("luhn_check", _only_digits(c))))
+    before, after = ("|".join(f"(?:{p})" for p in kinds) for kinds in ((EMAIL, IPV4, DATE), (PHONE,)))
+    card = F.concat(F.lit(f"|{CARD_BEGIN}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}|"))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}") & (F.size(cards) > 0), F.concat(F.lit(before), card, F.lit(after))).otherwise(
+        f"{before}|{after}"
+    )
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal values replaced in ``text``, and ``replaced``, their number.
 
@@ -162,17 +183,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    new = docs.withColumn("_found", F.when(F.col(text).rlike(ANY), found)).withColumn(
-        "_new", F.transform("_found", lambda v: pseudonym(v, key))
+    found = F.regexp_extract_all(text, F.col("_personal"), F.lit(0))
+    new = (
+        docs.withColumn("_personal", _personal(F.col(text)))
+        .withColumn("_found", F.when(F.rlike(text, F.col("_personal")), found))
+        .withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
     )
-    between = F.split(text, ANY)
+    between = F.split(text, F.col("_personal"))
     joined = F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"])
     return (
         new.withColumn("replaced", F.when(F.col("_found").isNull(), 0).otherwise(F.size(changed)).cast("long"))
         .withColumn(text, F.when(F.col("_found").isNull(), F.col(text)).otherwise(F.array_join(joined, "")))
-        .drop("_found", "_new")
+        .drop("_personal", "_found", "_new")
     )
 
 

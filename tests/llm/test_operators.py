@@ -112,6 +112,28 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[1].text != again[1].text and got[4].keep_id == "x"
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    """The card numbers are well-known test numbers; dates and codes are made up."""
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    around = [
+        "{} 12/27", "{} 123", "{} 1227 123", "{}-123", "12 {}", "123456 {}", "7 {} 12.50", "{} 2027-12-31", "{}, {} 99",
+    ]
+    texts = [a.replace("{}", c) for a in around for c in (card, card.replace(" ", "-"), card.replace(" ", ""), amex)]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(docs_of(spark, texts), "secret").collect()}
+    alone = pseudonyms.pseudonymise(docs_of(spark, [card, amex]), "secret").orderBy("doc_id").collect()
+    new = {card.replace(" ", ""): alone[0].text.replace(" ", ""), amex.replace(" ", ""): alone[1].text.replace(" ", "")}
+    for i, text in enumerate(texts):
+        got = "".join(c for c in rows[i].text if c not in " -")
+        plain = "".join(c for c in text if c not in " -")
+        old = next(c for c in new if c in plain)
+        if "2027" in text:
+            assert got.startswith(new[old]) and "2027-12-31" not in rows[i].text
+        else:
+            assert got == plain.replace(old, new[old]), text
+    numbers = "1234 5678 9012 3456 12 and 10 20 30 40 50 60 70 81"
+    assert pseudonyms.pseudonymise(docs_of(spark, [numbers]), "secret").first().text == numbers
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(pseudonyms._digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "test").alias("v"))
     assert sorted(r.v for r in values.collect()) == [f"{i:03d}" for i in range(1000)]

@@ -6,10 +6,10 @@ sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Documents that agree on
 all samples of a band are compared exactly.
 
-Within a band's bucket each document is compared with one leader, not with every
-other. The leader is the document that meets most others over all bands: among
-altered copies, that is their original. Those unlike their leader choose a new
-one among themselves, until they are few enough to be compared within one task.
+Within a band's bucket all documents are compared with each other. In a large
+bucket they first meet a leader, the document that meets most others over all
+bands: among altered copies, that is their original. Those like it are linked
+already, so only the rest are compared with everyone, block by block.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ SLOTS, COMMON = 1 << 20, 0.01
 STEPS_PER_E, WEIGHT_STEPS = 8, 128
 #: Bits of the map of documents that share a bucket: 4 MB, however many documents there are.
 MAP_BITS = 1 << 25
-#: Entries of a bucket that one task compares with each other.
+#: Entries of a bucket that one task compares with each other, or about so many in two blocks of a larger bucket.
 FEW = 1000
 #: Characters of text, and shingles of one document, handled at a time.
 TEXT_HELD, SHINGLES_HELD = 1 << 22, 1024
@@ -195,23 +195,24 @@ def _similar(pairs: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
     return joined.select("id", "leader", "text", "leader_text").mapInArrow(compare, "id long, leader long")
 
 
-def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
+def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]], begin: int = 0) -> Iterator[tuple[int, int]]:
     """Pairs of alike bags that join all that are alike, directly or by others.
 
-    One bag after another looks its shingles up in lists of the bags that have them.
+    Each bag from ``begin`` on looks its shingles up in lists of the bags that
+    have them, and is compared with those before it.
     """
     sizes = [len(found) for found, _ in bags]
     found, weight = (np.concatenate(x) for x in zip(*bags))
     order = np.argsort(found, kind="stable")
     found, weight, owner = found[order], weight[order], np.repeat(np.arange(len(bags)), sizes)[order]
     total, group = np.array([w.sum(dtype=np.float64) for _, w in bags]), np.arange(len(bags))
-    for i, (own, own_weight) in enumerate(bags):
+    for i, (own, own_weight) in enumerate(bags[begin:], begin):
         common = np.zeros(len(bags))
         for at in range(0, len(own), SHINGLES_HELD):
             part = own[at : at + SHINGLES_HELD]
-            begin, end = np.searchsorted(found, part), np.searchsorted(found, part, side="right")
-            n = end - begin
-            place = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+            first, last = np.searchsorted(found, part), np.searchsorted(found, part, side="right")
+            n = last - first
+            place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
             least = np.minimum(weight[place], np.repeat(own_weight[at : at + SHINGLES_HELD], n))
             common += np.bincount(owner[place], least, minlength=len(bags))
         for j in np.flatnonzero(common[:i] >= SIMILARITY * (total[i] + total[:i] - common[:i])):
@@ -221,14 +222,43 @@ def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[in
 
 
 def _settled(entries: DataFrame, docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """Links that join all alike documents of each bucket, of which none has more than ``FEW`` entries."""
+    """Links that join each ``open`` document with all alike ones of its ``bucket`` and ``block``."""
 
     def settle(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_pylist()
-        links = [(ids[i], ids[j]) for i, j in _alike_pairs([_bag(t.as_py(), rare) for t in table["text"]])]
+        table = table.sort_by("open")
+        ids, begin = table["id"].to_pylist(), table["open"].to_pylist().index(True)
+        bags = [_bag(t.as_py(), rare) for t in table["text"]]
+        links = [(ids[i], ids[j]) for i, j in _alike_pairs(bags, begin)]
         return pa.table({"id": pa.array([x for x, _ in links], pa.int64()), "leader": pa.array([x for _, x in links], pa.int64())})
 
-    return entries.select("bucket", "id").join(docs, "id").groupBy("bucket").applyInArrow(settle, "id long, leader long")
+    opened = entries.groupBy("bucket", "block").agg(F.max("open").alias("any")).where("any").drop("any")
+    return (
+        entries.join(opened, ["bucket", "block"]).join(docs, "id")
+        .groupBy("bucket", "block").applyInArrow(settle, "id long, leader long")
+    )
+
+
+def _whole(entries: DataFrame) -> DataFrame:
+    """Small buckets as one block each, all open. Of buckets with the same documents one is enough."""
+    sets = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    sets = sets.groupBy("ids").agg(F.min("bucket").alias("bucket"))
+    return sets.select("bucket", F.lit(0).cast("long").alias("block"), F.explode("ids").alias("id"), F.lit(True).alias("open"))
+
+
+def _blocks(entries: DataFrame, unlike: DataFrame) -> DataFrame:
+    """Blocks in which each entry of ``unlike``, open there, meets every entry of its large bucket once."""
+    size = FEW // 2
+    rest = unlike.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias("rows"))
+    columns = F.ceil(F.col("met") / size)
+    row, column = F.pmod(F.xxhash64("id"), F.col("rows")), F.pmod(F.xxhash64("id"), columns)
+    every_row, every_column = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), F.sequence(F.lit(0).cast("long"), columns - 1)
+    asking = unlike.join(rest, "bucket").select(
+        "bucket", F.explode(F.transform(every_column, lambda c: row * columns + c)).alias("block"), "id", F.lit(True).alias("open")
+    )
+    asked = entries.join(rest, "bucket").select(
+        "bucket", F.explode(F.transform(every_row, lambda r: r * columns + column)).alias("block"), "id", F.lit(False).alias("open")
+    )
+    return asking.unionByName(asked).groupBy("bucket", "block", "id").agg(F.max("open").alias("open"))
 
 
 def _among(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -250,34 +280,28 @@ def _among(docs: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -> DataFrame | None:
     """Verified links between documents that share a bucket; ``entries`` has ``bucket`` and ``id``."""
-    spark, turn, found = docs.sparkSession, 0, []
-
-    def crowded(table: DataFrame) -> DataFrame:
-        """The entries of buckets with more than one, and the number of entries as ``met``."""
-        shared = table.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
-        return table.join(shared, "bucket")
-
-    entries = crowded(entries)
-    popular = entries.groupBy("id").agg(F.sum("met").alias("popularity"))
-    entries.join(popular, "id").write.parquet(f"{folder}/entries_0")
-    entries = spark.read.parquet(f"{folder}/entries_0")
+    spark = docs.sparkSession
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
+    entries.join(shared, "bucket").write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
+    if entries.isEmpty():
+        return None
     # Most documents meet no other. The texts of those that do are set aside, so that later joins move only them.
     _among(docs, entries).write.parquet(f"{folder}/texts")
     docs = spark.read.parquet(f"{folder}/texts")
-    while not entries.isEmpty():
-        leaders = entries.groupBy("bucket").agg(
+    _settled(_whole(entries.where(F.col("met") <= FEW)), docs, rare).write.parquet(f"{folder}/settled")
+    found, large = [f"{folder}/settled"], entries.where(F.col("met") > FEW)
+    if not large.isEmpty():
+        popular = entries.groupBy("id").agg(F.sum("met").alias("popularity"))
+        leaders = large.join(popular, "id").groupBy("bucket").agg(
             F.max(F.struct("popularity", (-F.col("id")).alias("smaller"))).alias("first")
         ).select("bucket", (-F.col("first.smaller")).alias("leader"))
-        led = entries.drop("met").join(leaders, "bucket").where("id <> leader")
-        _similar(led.select("id", "leader").distinct(), docs, rare).write.parquet(f"{folder}/led_{turn}")
-        rest = crowded(led.join(spark.read.parquet(f"{folder}/led_{turn}"), ["id", "leader"], "left_anti").drop("leader"))
-        turn += 1
-        rest.write.parquet(f"{folder}/entries_{turn}")
-        rest = spark.read.parquet(f"{folder}/entries_{turn}")
-        _settled(rest.where(F.col("met") <= FEW), docs, rare).write.parquet(f"{folder}/settled_{turn}")
-        found += [f"{folder}/led_{turn - 1}", f"{folder}/settled_{turn}"]
-        entries = rest.where(F.col("met") > FEW)
-    return spark.read.schema("id long, leader long").parquet(*found) if found else None
+        led = large.join(leaders, "bucket").where("id <> leader")
+        _similar(led.select("id", "leader").distinct(), docs, rare).write.parquet(f"{folder}/led")
+        unlike = led.join(spark.read.parquet(f"{folder}/led"), ["id", "leader"], "left_anti")
+        _settled(_blocks(large, unlike), docs, rare).write.parquet(f"{folder}/blocks")
+        found += [f"{folder}/led", f"{folder}/blocks"]
+    return spark.read.schema("id long, leader long").parquet(*found)
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

@@ -284,6 +284,25 @@ def test_near_copies(spark):
     assert near_dedup.near_copies(docs_of(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [1000, 4])
+def test_texts_unlike_the_leader_keep_their_other_links(spark, monkeypatch, few):
+    """Text 1 is like 0, the leader, and like 2, which is unlike the leader; 9 is like none."""
+    monkeypatch.setattr(near_dedup, "FEW", few)
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*(f"{k}x{i}" for i in range(n)), *base[n:]]) for k, n in enumerate([0, 40, 0, 10, 10, 10, 10, 10, 10, 300])]
+    texts[2] = " ".join([*texts[1].split()[:360], *(f"y{i}" for i in range(40))])
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rare = np.ones(near_dedup.SLOTS, np.float32)
+    bags = [near_dedup._bag(t, rare) for t in texts]
+    assert near_dedup._alike(bags[1], bags[2]) and near_dedup._alike(bags[0], bags[1]) and not near_dedup._alike(bags[0], bags[2])
+    entries = docs.select(F.lit(7).cast("long").alias("bucket"), "id")
+    links = near_dedup._links(entries, docs, rare, near_dedup.run_dir(spark, "test")).collect()
+    group = list(range(10))
+    for r in links:
+        group = [group[r.id] if g == group[r.leader] else g for g in group]
+    assert len(set(group[:9])) == 1 and group[9] == 9
+
+
 def test_samples_agree_as_often_as_bags_overlap():
     random = np.random.default_rng(6)
     one = np.sort(random.integers(0, 1 << 63, 4000, dtype=np.uint64))

@@ -23,10 +23,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 CHUNK = rf"(?s).{{{CHUNK_LEAST},{CHUNK_MOST - 1}}}?[.!?。！？؟।]|.{{1,{CHUNK_MOST}}}"
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``id``, ``characters`` of the original text, the normalised ``body`` and its ``chunks``."""
+def _chunks(docs: DataFrame, *others: Column) -> DataFrame:
+    """``others``, ``id``, ``characters`` of the original text, the normalised ``body`` and its ``chunks``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
+        *others,
         F.col("doc_id").alias("id"),
         F.char_length(text).cast("long").alias("characters"),
         F.regexp_replace(text, WHITE_SPACE, "").alias("body"),
@@ -42,9 +43,10 @@ def ambiguous_identifiers(docs: DataFrame, identify: Callable[[Column], Column]
     return [r.identifier for r in contents.where("least <> greatest").select("identifier").collect()]
 
 
-def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
-    """``id``, ``characters``, ``text_sha256`` and ``recipe`` of every document.
+def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64, key: str | None = None) -> DataFrame:
+    """``row_id``, ``key``, ``id``, ``characters``, ``text_sha256`` and ``recipe`` of every document.
 
+    ``row_id`` numbers the rows and ``key`` is the column of that name, or null.
     A chunk with an ambiguous identifier is listed by its SHA-256 instead.
     """
     ambiguous = ambiguous_identifiers(docs, identify)
@@ -55,24 +57,28 @@ def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64)
             return plain
         return F.when(plain.isin(ambiguous), F.sha2(chunk, 256)).otherwise(plain.cast("string"))
 
-    return _chunks(docs).select(
-        "id", "characters", F.sha2("body", 256).alias("text_sha256"), F.transform("chunks", verified).alias("recipe")
+    own = F.col(key) if key else F.lit(None).cast("long")
+    return _chunks(docs, F.monotonically_increasing_id().alias("row_id"), own.alias("key")).select(
+        "row_id", "key", "id", "characters", F.sha2("body", 256).alias("text_sha256"), F.transform("chunks", verified).alias("recipe")
     )
 
 
-def find_copies(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+def find_copies(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64, key: str | None = None) -> DataFrame:
     """Which document stays for each text: one row per document, dropped ones too.
 
     Texts are equal when they agree but for white space; null counts as empty.
-    The longest original stays, then the smallest ``doc_id``. Returns ``doc_id``,
-    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``; other columns of
-    ``docs`` are not read. Rows that repeat a ``doc_id`` share its decision.
+    The longest original stays, then the smallest ``doc_id``, a null one last.
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, true for one row of
+    each text, ``text_sha256``, and the column ``key`` if one is named; other
+    columns of ``docs`` are not read.
     """
     path = f"{run_dir(docs.sparkSession, 'exact_dedup')}/recipes"
-    recipes(docs, identify).write.parquet(path)
+    recipes(docs, identify, key).write.parquet(path)
     table = docs.sparkSession.read.parquet(path)
     groups = table.groupBy("recipe").agg(
-        F.min(F.struct((-F.col("characters")).alias("shorter"), F.col("id"))).alias("first"),
+        F.min(
+            F.struct((-F.col("characters")).alias("shorter"), F.col("id").isNull().alias("unnamed"), "id", "row_id")
+        ).alias("first"),
         F.count("*").alias("group_size"),
     )
     # The larger side comes first: Spark splits its hot recipes when it joins.
@@ -80,8 +86,9 @@ def find_copies(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash
         F.col("id").alias("doc_id"),
         F.col("first.id").alias("keep_id"),
         "group_size",
-        F.col("id").eqNullSafe(F.col("first.id")).alias("kept"),
+        (F.col("row_id") == F.col("first.row_id")).alias("kept"),
         "text_sha256",
+        *([F.col("key").alias(key)] if key else []),
     )
 
 

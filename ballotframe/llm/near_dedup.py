@@ -142,7 +142,7 @@ def _sample(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """``id``, ``words_digest`` and ``buckets``, the hash of each band's samples; no buckets without words."""
+    """``row``, ``id``, ``words_digest`` and ``buckets``, the hash of each band's samples; no buckets without words."""
     turn = np.arange(1, BANDS + 1, dtype=np.uint64)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +155,12 @@ def signatures(docs: DataFrame, rare: np.ndarray) -> DataFrame:
                 digests.append(digest)
                 buckets.append(band.view(np.int64) if len(found) else band[:0].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-                names=["id", "words_digest", "buckets"],
+                [batch.column(0), batch.column(2), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
+                names=["row", "id", "words_digest", "buckets"],
             )
 
-    return docs.select("id", "text").mapInArrow(signed, "id long, words_digest binary, buckets array<long>")
+    row = docs.select("row").schema[0].dataType.simpleString()
+    return docs.select("row", "text", "id").mapInArrow(signed, f"row {row}, id long, words_digest binary, buckets array<long>")
 
 
 def _alike(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bool:
@@ -262,7 +263,7 @@ def _blocks(entries: DataFrame, unlike: DataFrame) -> DataFrame:
 
 
 def _among(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The documents whose ``id`` is in ``entries``.
+    """The ``id`` and ``text`` of the documents whose ``id`` is in ``entries``, each once.
 
     A broadcast bitmap of hashed ids turns most others away before any text is
     shuffled to the exact join. The fuller the map, the fewer it turns away.
@@ -273,7 +274,7 @@ def _among(docs: DataFrame, entries: DataFrame) -> DataFrame:
     bitmap = marks.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = F.getbit(byte, (place % 8).cast("int")) == 1
-    likely = docs.join(F.broadcast(bitmap), (part == F.col("part")) & marked).select(docs.columns)
+    likely = docs.join(F.broadcast(bitmap), (part == F.col("part")) & marked).groupBy("id").agg(F.min("text").alias("text"))
     # An inner join: Spark would move a semi join below the one with the map.
     return likely.join(entries.select("id").distinct(), "id")
 
@@ -304,33 +305,47 @@ def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -
     return spark.read.schema("id long, leader long").parquet(*found)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Group documents whose texts have a weighted Jaccard similarity of 0.8 or more, directly or by links.
 
     One row per row of ``docs``: ``doc_id``, ``keep_id`` (the smallest ``doc_id`` of
-    its group), ``group_size`` and ``kept``. Case A-Z and white space don't matter.
-    Texts with the same words are one text; that includes null and empty ones.
-    Other columns are not read; rows that repeat a ``doc_id`` share its group.
+    its group, null only if all are), ``group_size`` and ``kept``, true for one row
+    of each group, and the column ``key`` if one is named. Case A-Z and white space
+    don't matter. Texts with the same words are one text; that includes null and
+    empty ones. Other columns are not read.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near_dedup")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # Texts are known by a hash, as a doc_id can be null or stand for several.
+    texts = docs.select(F.xxhash64("text").alias("id"), "text")
     rare = rarity(texts)
-    signatures(texts, rare).write.parquet(f"{folder}/signatures")
+    named = F.struct("doc_id", *([F.col(key).alias("key")] if key else []))
+    signed = signatures(docs.select(named.alias("row"), F.xxhash64("text").alias("id"), "text"), rare)
+    # Once written, the numbers of the rows stay as they are.
+    signed.select(F.monotonically_increasing_id().alias("row_id"), "row.*", "id", "words_digest", "buckets").write.parquet(
+        f"{folder}/signatures"
+    )
     signed = spark.read.parquet(f"{folder}/signatures")
     first = signed.groupBy("words_digest").agg(F.min(F.struct("id", "buckets")).alias("first"))
     entries = first.select(F.explode("first.buckets").alias("bucket"), F.col("first.id").alias("id"))
     links = _links(entries, texts, rare, folder)
-    members = signed.select("id", "words_digest").join(first.select("words_digest", F.col("first.id").alias("text_id")), "words_digest")
+    members = signed.drop("id", "buckets").join(first.select("words_digest", F.col("first.id").alias("text_id")), "words_digest")
     if links is None:
-        grouped = members.withColumn("keep_id", F.col("text_id"))
+        grouped = members.withColumn("root", F.col("text_id"))
     else:
         groups = connected(links.select(F.col("id").alias("a"), F.col("leader").alias("b")), folder)
-        grouped = members.join(groups.select(F.col("node").alias("text_id"), "root"), "text_id", "left").withColumn(
-            "keep_id", F.coalesce("root", "text_id")
+        grouped = members.join(groups.select(F.col("node").alias("text_id"), F.col("root").alias("least")), "text_id", "left").withColumn(
+            "root", F.coalesce("least", "text_id")
         )
-    sizes = grouped.groupBy("keep_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "keep_id").select(
-        F.col("id").alias("doc_id"), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept")
+    sizes = grouped.groupBy("root").agg(
+        F.count("*").alias("group_size"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"),
+    )
+    return grouped.join(sizes, "root").select(
+        "doc_id",
+        F.col("first.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row_id") == F.col("first.row_id")).alias("kept"),
+        *([F.col("key").alias(key)] if key else []),
     )
 
 

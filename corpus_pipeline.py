@@ -1,30 +1,34 @@
 """Prepare a document corpus for training: from raw documents to packed token sequences.
 
 Each stage takes the documents that the one before kept, and its result is
-written as Parquet before the next begins.
+written as Parquet before the next begins. The first stage numbers the rows, and
+the others tell them apart by that number: a ``doc_id`` can be null or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotframe.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from ballotframe.sources.tables import read_table, run_dir
 
+ROW = "row_number"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that read like no language of the corpus."""
-    return language_id.accepted(docs, language_id.learn(docs))
+    return language_id.accepted(docs, language_id.learn(docs)).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return docs.join(exact_dedup.find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(exact_dedup.find_copies(docs, key=ROW).where("kept").select(ROW), ROW, "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return docs.join(near_dedup.near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_dedup.near_copies(docs, key=ROW).where("kept").select(ROW), ROW, "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

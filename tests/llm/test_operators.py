@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ballotframe.llm import (
     exact_dedup,
     importance_resampling,
@@ -284,6 +285,20 @@ def test_near_copies(spark):
     assert near_dedup.near_copies(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    one, two = prose(11, 200, 5000), prose(12, 200, 5000)
+    rows = [(None, one), (4, one), (3, one), (3, one), (None, two), (None, two), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn(corpus_pipeline.ROW, F.monotonically_increasing_id())
+    for find in (exact_dedup.find_copies, near_dedup.near_copies):
+        found = find(docs).collect()
+        assert len(found) == 7
+        kept = sorted((r.group_size, str(r.doc_id), str(r.keep_id)) for r in found if r.kept)
+        assert kept == [(1, "3", "3"), (2, "None", "None"), (4, "3", "3")]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        left = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+        assert sorted(left, key=str) == sorted([(3, one), (None, two), (3, "another text")], key=str)
+
+
 @pytest.mark.parametrize("few", [1000, 4])
 def test_texts_unlike_the_leader_keep_their_other_links(spark, monkeypatch, few):
     """Text 1 is like 0, the leader, and like 2, which is unlike the leader; 9 is like none."""

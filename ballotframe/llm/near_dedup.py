@@ -1,11 +1,14 @@
 """Find near copies by improved consistent weighted sampling.
 
 A document is a bag of shingles of five words, each weighing its number times
-the logarithm of how rare it is among all documents. Consistent weighted
+the logarithm of how rare it is among all distinct texts. Consistent weighted
 sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Documents that agree on
 all samples of a band are compared exactly.
 
+What a large group of near copies shares is common, so it weighs little. For
+that reason texts are also sampled and compared with all shingles weighing alike.
+
 Within a band's bucket all documents are compared with each other. In a large
 bucket they first meet a leader, the document that meets most others over all
 bands: among altered copies, that is their original. Those like it are linked
@@ -34,6 +37,7 @@ SAMPLES = BANDS * BAND_SAMPLES
 #: Slots that document frequencies are counted in, and the share of documents from which a shingle
 #: is common. Rarer ones weigh alike, so what else falls into their slots doesn't matter.
 SLOTS, COMMON = 1 << 20, 0.01
+RAREST = np.float32(1 - np.log(COMMON))
 #: Sampling rounds weights to steps of an eighth in their natural logarithm; the comparison doesn't.
 STEPS_PER_E, WEIGHT_STEPS = 8, 128
 #: Bits of the map of documents that share a bucket: 4 MB, however many documents there are.
@@ -63,19 +67,44 @@ def _shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
             else:
                 found = mix((own * np.arange(1, 2 * n, 2, dtype=np.uint64)).sum(keepdims=True)) if n else own
                 times = np.ones(len(found), np.int64)
-            yield found, times, hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+            yield found, times, _digest(own)
+
+
+def _digest(own: np.ndarray) -> bytes:
+    return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The weight of the shingles in each slot, from the number of documents that have them."""
+def _repeated(docs: DataFrame, folder: str) -> DataFrame:
+    """The ``text`` of which others have the same words, once each, and the number of the others as ``copies``."""
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, digests = batch.column(1).to_pylist(), []
+            for part in slices(texts, TEXT_HELD):
+                words, counts = hash_words(texts[part])
+                digests += [_digest(words[end - n : end]) for end, n in zip(np.cumsum(counts).tolist(), counts.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], names=["id", "words_digest"])
+
+    digests = docs.select("id", "text").mapInArrow(digested, "id long, words_digest binary")
+    groups = digests.groupBy("words_digest").agg(F.min("id").alias("id"), (F.count("*") - 1).alias("copies"))
+    groups.where("copies > 0").select("id", "copies").write.parquet(f"{folder}/repeated")
+    found = docs.sparkSession.read.parquet(f"{folder}/repeated")
+    return _among(docs, found).join(found, "id").select("text", "copies")
+
+
+def rarity(docs: DataFrame, folder: str) -> np.ndarray:
+    """The weight of the shingles in each slot, from the number of distinct texts that have them.
+
+    All texts are counted, and what the copies among them added is taken off.
+    """
     parts = 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(SLOTS, np.int32), 0
         for batch in batches:
-            for found, _, _ in _shingles(batch.column(0).to_pylist()):
-                np.add.at(total, (found & np.uint64(SLOTS - 1)).astype(np.int64), 1)
-                n += 1
+            for (found, _, _), times in zip(_shingles(batch.column(0).to_pylist()), batch.column(1).to_pylist()):
+                np.add.at(total, (found & np.uint64(SLOTS - 1)).astype(np.int64), times)
+                n += times
         blobs = [x.tobytes() for x in np.split(total, parts)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(parts), pa.int32()), pa.array([n] * parts), pa.array(blobs, pa.binary())],
@@ -90,7 +119,9 @@ def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
         return pa.table({"part": [key[0]], "documents": pa.array([n]), "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "part int, documents long, counts binary"
-    rows = sorted(docs.select(text).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect())
+    every = docs.select("text", F.lit(1).cast("long").alias("times"))
+    counted = every.unionByName(_repeated(docs, folder).select("text", (-F.col("copies")).alias("times")))
+    rows = sorted(counted.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect())
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]) if rows else np.zeros(SLOTS, np.int64)
     n = max(rows[0].documents if rows else 0, 1)
     return (1 + np.log(n / np.clip(counts, COMMON * n, n))).astype(np.float32)
@@ -145,15 +176,25 @@ def signatures(docs: DataFrame, rare: np.ndarray) -> DataFrame:
     """``row``, ``id``, ``words_digest`` and ``buckets``, the hash of each band's samples; no buckets without words."""
     turn = np.arange(1, BANDS + 1, dtype=np.uint64)
 
+    def banded(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        band = turn.copy()
+        for column in _sample(found, weights).reshape(BANDS, BAND_SAMPLES).T:
+            band = mix(band * np.uint64(0x9E3779B97F4A7C15) + column)
+        return band.view(np.int64)
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, buckets = [], []
             for found, times, digest in _shingles(batch.column(1).to_pylist()):
-                band = turn.copy()
-                for column in _sample(found, _weights(found, times, rare)).reshape(BANDS, BAND_SAMPLES).T:
-                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + column)
+                own = np.zeros(0, np.int64)
+                if len(found):
+                    weights, even = _weights(found, times, rare), np.full(len(found), RAREST)
+                    own = banded(found, weights)
+                    # Most texts have only rare shingles, once each: both samplings are the same.
+                    if not np.allclose(weights, even):
+                        own = np.union1d(own, banded(found, even))
                 digests.append(digest)
-                buckets.append(band.view(np.int64) if len(found) else band[:0].view(np.int64))
+                buckets.append(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
                 names=["row", "id", "words_digest", "buckets"],
@@ -164,10 +205,11 @@ def signatures(docs: DataFrame, rare: np.ndarray) -> DataFrame:
 
 
 def _alike(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bool:
-    """Whether two bags, given as distinct shingles and their weights, have the least similarity or more."""
+    """Whether two bags, given as distinct shingles and their weights, have the least similarity or more, weighted or plain."""
     _, a, b = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
     common = np.minimum(one[1][a], other[1][b]).sum(dtype=np.float64)
-    return common >= SIMILARITY * (one[1].sum(dtype=np.float64) + other[1].sum(dtype=np.float64) - common)
+    weighted = common >= SIMILARITY * (one[1].sum(dtype=np.float64) + other[1].sum(dtype=np.float64) - common)
+    return bool(weighted or len(a) >= SIMILARITY * (len(one[0]) + len(other[0]) - len(a)))
 
 
 def _bag(text: str | None, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,13 +244,13 @@ def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]], begin: int = 0) -> I
     Each bag from ``begin`` on looks its shingles up in lists of the bags that
     have them, and is compared with those before it.
     """
-    sizes = [len(found) for found, _ in bags]
+    sizes = np.array([len(found) for found, _ in bags])
     found, weight = (np.concatenate(x) for x in zip(*bags))
     order = np.argsort(found, kind="stable")
     found, weight, owner = found[order], weight[order], np.repeat(np.arange(len(bags)), sizes)[order]
     total, group = np.array([w.sum(dtype=np.float64) for _, w in bags]), np.arange(len(bags))
     for i, (own, own_weight) in enumerate(bags[begin:], begin):
-        common = np.zeros(len(bags))
+        common, shared = np.zeros(len(bags)), np.zeros(len(bags), np.int64)
         for at in range(0, len(own), SHINGLES_HELD):
             part = own[at : at + SHINGLES_HELD]
             first, last = np.searchsorted(found, part), np.searchsorted(found, part, side="right")
@@ -216,7 +258,9 @@ def _alike_pairs(bags: list[tuple[np.ndarray, np.ndarray]], begin: int = 0) -> I
             place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
             least = np.minimum(weight[place], np.repeat(own_weight[at : at + SHINGLES_HELD], n))
             common += np.bincount(owner[place], least, minlength=len(bags))
-        for j in np.flatnonzero(common[:i] >= SIMILARITY * (total[i] + total[:i] - common[:i])):
+            shared += np.bincount(owner[place], minlength=len(bags))
+        weighted = common[:i] >= SIMILARITY * (total[i] + total[:i] - common[:i])
+        for j in np.flatnonzero(weighted | (shared[:i] >= SIMILARITY * (sizes[i] + sizes[:i] - shared[:i]))):
             if group[i] != group[j]:
                 group[group == group[i]] = group[j]
                 yield i, int(j)
@@ -306,7 +350,7 @@ def _links(entries: DataFrame, docs: DataFrame, rare: np.ndarray, folder: str) -
 
 
 def near_copies(docs: DataFrame, key: str | None = None) -> DataFrame:
-    """Group documents whose texts have a weighted Jaccard similarity of 0.8 or more, directly or by links.
+    """Group documents whose texts have a Jaccard similarity of 0.8 or more, weighted or plain, directly or by links.
 
     One row per row of ``docs``: ``doc_id``, ``keep_id`` (the smallest ``doc_id`` of
     its group, null only if all are), ``group_size`` and ``kept``, true for one row
@@ -317,7 +361,7 @@ def near_copies(docs: DataFrame, key: str | None = None) -> DataFrame:
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near_dedup")
     # Texts are known by a hash, as a doc_id can be null or stand for several.
     texts = docs.select(F.xxhash64("text").alias("id"), "text")
-    rare = rarity(texts)
+    rare = rarity(texts, folder)
     named = F.struct("doc_id", *([F.col(key).alias("key")] if key else []))
     signed = signatures(docs.select(named.alias("row"), F.xxhash64("text").alias("id"), "text"), rare)
     # Once written, the numbers of the rows stay as they are.

@@ -285,6 +285,22 @@ def test_near_copies(spark):
     assert near_dedup.near_copies(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_a_large_group_keeps_its_near_copies(spark):
+    """A third of the texts are one text with another end each, of a plain similarity of 0.85."""
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*base[:276], *(f"{k}x{i}" for i in range(24))]) for k in range(60)]
+    texts += [prose(100 + k, 100, 100000) + f" {k}" for k in range(120)]
+    rows = near_dedup.near_copies(docs_of(spark, texts)).collect()
+    assert {r.keep_id for r in rows if r.doc_id < 60} == {0}
+
+
+def test_copies_do_not_make_shingles_common(spark):
+    texts = [prose(k, 50, 100000) for k in range(20)]
+    tables = [docs_of(spark, t).select(F.xxhash64("text").alias("id"), "text") for t in (texts, texts + [texts[0], texts[0].upper()] * 9)]
+    once, copied = (near_dedup.rarity(t, near_dedup.run_dir(spark, "test")) for t in tables)
+    assert (once == copied).all()
+
+
 def test_null_and_repeated_ids_lose_no_text(spark):
     one, two = prose(11, 200, 5000), prose(12, 200, 5000)
     rows = [(None, one), (4, one), (3, one), (3, one), (None, two), (None, two), (3, "another text")]

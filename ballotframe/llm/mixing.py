@@ -95,7 +95,7 @@ def _overlap(begin: Column, end: Column) -> Column:
     return F.struct(first.alias("first"), F.greatest(last, first).alias("last"))
 
 
-def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 1, key: str = "doc_id") -> DataFrame:
     """How much of each document the mix takes: one row per document.
 
     Returns ``doc_id``, ``size`` in words (0 for a null text), ``source_size`` and
@@ -103,11 +103,14 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     ``ranges``, the word ranges that are taken, a range for each repeat. A
     source's ``taken`` differs from its target by about half a block; no document
     is taken more than twice. Reruns agree. Other columns are not read; rows that
-    repeat a ``doc_id`` are mixed as documents of their own.
+    repeat a ``doc_id`` are mixed as documents of their own. Name a ``key`` that
+    tells such rows apart to have it returned too.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mixing")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    docs.select("doc_id", "source", size.alias("size")).write.parquet(f"{folder}/sizes")
+    # Documents without an id take their place by their text, or they would all share one.
+    position = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    docs.select("doc_id", "source", size.alias("size"), position.alias("position"), F.col(key).alias("row_key")).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
 
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long")
@@ -120,13 +123,12 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     shards = F.least(F.ceil(F.col("source_size") / SHARD_WORDS) + 1, F.lit(SHARDS))
     placed = (
         sizes.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")))
-        .withColumn("position", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("shard", F.pmod("position", shards))
     )
     by_shard = placed.groupBy("source_id", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
     shard_quotas = apportion(by_shard.withColumn("row_id", F.col("shard")), ["source_id"], "shard_size", "blocks")
 
-    line = Window.partitionBy("source_id", "shard").orderBy(F.xxhash64("position"), "doc_id")
+    line = Window.partitionBy("source_id", "shard").orderBy(F.xxhash64("position"), "doc_id", "row_key")
     words = F.least(F.col("quota") * BLOCK_WORDS, MOST_REPEATS * F.col("shard_size"))
     length = F.greatest("shard_size", F.lit(1))
     lined = (
@@ -145,20 +147,22 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     ranges = F.filter(F.concat(F.array_repeat(whole, F.col("rounds").cast("int")), parts), lambda r: r["last"] > r["first"])
     taken = F.aggregate("ranges", F.lit(0).cast("long"), lambda total, r: total + r["last"] - r["first"])
     return lined.withColumn("ranges", ranges).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "ranges"
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "ranges",
+        *([F.col("row_key").alias(key)] if key != "doc_id" else []),
     )
 
 
-def mixed_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
+def mixed_texts(docs: DataFrame, seed: int = 1, key: str = "doc_id") -> DataFrame:
     """The mix itself: a row with the columns of ``docs`` for each range taken, with that range as its text.
 
     A whole text stays as it is. A document that the mix leaves out has no row.
+    No two rows of ``docs`` may have the same ``key``.
     """
-    ranges = mix(docs, seed).select(F.col("doc_id").alias("mixed_id"), "size", F.explode("ranges").alias("range"))
+    ranges = mix(docs, seed, key).select(F.col(key).alias("mixed_id"), "size", F.explode("ranges").alias("range"))
     words = F.regexp_extract_all("text", F.lit(WORD + SPACE), F.lit(0))
     part = F.concat_ws("", F.slice(words, F.col("range.first").cast("int") + 1, (F.col("range.last") - F.col("range.first")).cast("int")))
     text = F.when(F.col("range.last") - F.col("range.first") == F.col("size"), F.col("text")).otherwise(part)
-    joined = docs.join(ranges, docs["doc_id"].eqNullSafe(F.col("mixed_id")))
+    joined = docs.join(ranges, docs[key].eqNullSafe(F.col("mixed_id")))
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents until each source has its share of words."""
-    return mixing.mixed_texts(docs)
+    return mixing.mixed_texts(docs, key=ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -245,6 +245,13 @@ def test_mix_meets_targets(spark):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_repeated_ids_are_not_multiplied_by_the_mix(spark):
+    rows = [(i // 4 if i < 40 else None, prose(i, 60), "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn(corpus_pipeline.ROW, F.monotonically_increasing_id())
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == pytest.approx(1.5 * 60 * 60, abs=2 * mixing.BLOCK_WORDS)
+
+
 def test_apportionment_matches_ranked_quotients(spark):
     claims = [5.0, 3.0, 1.0, 0.0, 53.0, 24.0, 24.0]
     for seats in (0, 1, 7, 50):

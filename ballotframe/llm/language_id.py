@@ -3,6 +3,9 @@
 One slot of the filter holds a bit for each language, so a lookup returns every
 language that contains a trigram. A language's score is the share of the text's
 trigrams that it contains, less what its filter returns by chance.
+
+Scripts with thousands of letters have too many trigrams for any to be common,
+so each of their letters stands alone.
 """
 
 from __future__ import annotations
@@ -28,26 +31,36 @@ LEAST_RATIO = 0.2
 HASHES = 3
 #: Characters of text handled at a time.
 TEXT_HELD = 1 << 22
+#: Code points of scripts with very many letters: Chinese, Japanese, Yi, Korean, cuneiform and
+#: hieroglyphs, Tangut, old kana and Nushu, and the rarer Chinese ones.
+LARGE_SCRIPTS = (
+    (0x2E80, 0xA4D0), (0xAC00, 0xD7B0), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x12000, 0x14680), (0x16FE0, 0x1B300), (0x20000, 0x40000),
+)
 
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """Which code points are letters."""
-    return np.array([chr(c).isalpha() for c in range(0x110000)])
+    """For each code point 1 if it is a letter, 2 if one of a large script, else 0."""
+    kind = np.array([chr(c).isalpha() for c in range(0x110000)], np.uint8)
+    for begin, end in LARGE_SCRIPTS:
+        kind[begin:end] *= 2
+    return kind
 
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Each letter with its neighbours, as one number, and the number of letters of each text.
 
+    A letter of a large script comes without its neighbours.
     Anything but a letter counts as a space; upper case counts as lower case.
     """
     parts = [(t or "").lower() for t in texts]
     codes = np.frombuffer((" " + " ".join(parts) + " ").encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
-    letter = _letters()[codes]
-    codes = np.where(letter, codes, 32)
-    middle = np.flatnonzero(letter)
+    kind = _letters()[codes]
+    codes = np.where(kind, codes, 32)
+    middle = np.flatnonzero(kind)
     offsets = np.cumsum([1, *[len(p) + 1 for p in parts]])
     grams = codes[middle - 1] << 42 | codes[middle] << 21 | codes[middle + 1]
+    grams = np.where(kind[middle] == 2, codes[middle] << 21, grams)
     return grams, np.diff(np.searchsorted(middle, offsets))
 
 

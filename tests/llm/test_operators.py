@@ -370,6 +370,20 @@ def test_language_of_odd_texts(spark):
     assert language_id.predict(docs_of(spark, ["abc"]), nothing).first().lang_pred == "und"
 
 
+def test_languages_with_many_letters_are_accepted(spark):
+    """Made-up texts of 3,000 Chinese letters, and of half as many beside Japanese kana."""
+    random = np.random.default_rng(8)
+    chinese = ["".join(chr(0x4E00 + k) for k in random.integers(0, 3000, 400)) for _ in range(300)]
+    japanese = ["".join(chr(k) for k in np.where(random.random(400) < 0.5, random.integers(0x3041, 0x3090, 400), random.integers(0x4E00, 0x4E00 + 1500, 400))) for _ in range(300)]
+    assert len({t[i : i + 3] for t in chinese for i in range(398)}) > 50_000
+    rows = [*((t, "zh") for t in chinese), *((t, "ja") for t in japanese), ("the and that this with", "en")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language_id.learn(docs.where("doc_id % 4 > 0 OR lang = 'en'"))
+    assert language_id.accepted(docs, model).count() == len(rows)
+    got = language_id.predict(docs.where("doc_id < 600"), model).join(docs.select("doc_id", "lang"), "doc_id")
+    assert got.where("lang = lang_pred").count() == 600
+
+
 def test_texts_that_share_a_bucket_are_all_set_aside(spark):
     docs = spark.range(-500, 5000).selectExpr("id", "string(id) AS text")
     entries = spark.range(-500, 5000, 7).selectExpr("id % 3 AS bucket", "id")

@@ -30,7 +30,7 @@ LEAST_SHARE = 2e-5
 LEAST_RATIO = 0.2
 HASHES = 3
 #: Characters of text handled at a time.
-TEXT_HELD = 1 << 22
+TEXT_HELD = 1 << 19
 #: Code points of scripts with very many letters: Chinese, Japanese, Yi, Korean, cuneiform and
 #: hieroglyphs, Tangut, old kana and Nushu, and the rarer Chinese ones.
 LARGE_SCRIPTS = (
@@ -162,7 +162,10 @@ def predict(docs: DataFrame, model: LanguageFilter, key: str = "doc_id", text: s
 
 
 def accepted(docs: DataFrame, model: LanguageFilter, least_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is in a known language with ``least_score`` or more."""
+    """The rows of ``docs``, all columns, whose text is in a known language with ``least_score`` or more.
+
+    If no language was learned, every text with a letter stays.
+    """
     column = docs.columns.index(text)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +174,8 @@ def accepted(docs: DataFrame, model: LanguageFilter, least_score: float = 0.5, t
             keep = [np.zeros(0, bool)]
             for part in slices(texts, TEXT_HELD):
                 letters, shares = _shares(model, texts[part])
-                keep.append((letters > 0) & (shares.max(axis=1, initial=0) >= least_score))
+                known = shares.max(axis=1, initial=0) >= least_score if model.languages else True
+                keep.append((letters > 0) & known)
             yield batch.filter(pa.array(np.concatenate(keep)))
 
     return docs.mapInArrow(chosen, docs.schema)

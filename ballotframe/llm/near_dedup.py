@@ -45,7 +45,7 @@ MAP_BITS = 1 << 25
 #: Entries of a bucket that one task compares with each other, or about so many in two blocks of a larger bucket.
 FEW = 1000
 #: Characters of text, and shingles of one document, handled at a time.
-TEXT_HELD, SHINGLES_HELD = 1 << 22, 1024
+TEXT_HELD, SHINGLES_HELD = 1 << 19, 1024
 
 
 def _shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:

@@ -27,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Bytes of text dealt to each group on average; a group's tokens are held in one task.
 GROUP_BYTES = 16_000_000
-#: Words that a worker remembers the ids of.
-WORDS_HELD = 400_000
+#: Bytes that a worker spends on remembering the ids of words, and what Python needs for each besides its bytes.
+WORDS_HELD, WORD_OVERHEAD = 1 << 25, 150
 
 #: Words of these characters tokenise piece by piece: runs of letters, single digits, runs of marks.
 _PLAIN = re.compile(r"[!-&(-~à-öø-ÿ]+")
@@ -56,6 +56,7 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -66,6 +67,7 @@ class WordEncoder:
             spelled = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
             ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
             self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            self.held += len(piece) + len(self.pieces[piece]) + WORD_OVERHEAD
         return self.pieces[piece]
 
     def _word(self, word: bytes) -> bytes:
@@ -79,10 +81,11 @@ class WordEncoder:
         if any(s in text for s in self.special):
             return self._whole(text)
         words = text.encode("utf-8").split()
-        if len(self.words) > WORDS_HELD or len(self.pieces) > WORDS_HELD:
-            self.words, self.pieces = {}, {}
+        if self.held > WORDS_HELD:
+            self.words, self.pieces, self.held = {}, {}, 0
         for word in set(words).difference(self.words):
             self.words[word] = self._word(word)
+            self.held += len(word) + len(self.words[word]) + WORD_OVERHEAD
         return b"".join(map(self.words.__getitem__, words))
 
 
@@ -146,8 +149,9 @@ def first_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, groups: int, key: str = "doc_id", seed: int = 1) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` in that sequence; other columns stay.
 
-    The group comes from the piece's ``key``, ``start`` and the seed, so reruns
-    pack alike. ``groups`` should grow with the text, as a group is held in one task.
+    The group comes from the piece's place in ``pieces`` and the seed, so null and
+    repeated keys are dealt out like others. ``groups`` should grow with the text,
+    as a group is held in one task.
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
@@ -158,7 +162,7 @@ def pack(pieces: DataFrame, groups: int, key: str = "doc_id", seed: int = 1) ->
         first = group[0].as_py() << 32
         return table.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(offsets))
 
-    dealt = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("start")), F.lit(groups))
+    dealt = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(groups))
     grouped = pieces.withColumn("packing_group", dealt).groupBy("packing_group")
     return grouped.applyInArrow(packed, f"{schema}, sequence_id long, offset long")
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ballotframe.functions.text import ascii_digits, clean_text, col_of, strip
 
-# sign? digits(.digits)? (e sign? digits)?, or a leading dot: .5
-DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# sign? digits(.digits?)? (e sign? digits)?, or a leading dot: .5
+DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # sign? digits
 INTEGER_FORM = r"^[+-]?[0-9]+$"
 # inf or infinity with an optional sign, in any case

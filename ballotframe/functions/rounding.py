@@ -45,9 +45,15 @@ def exact_share(c: Column) -> Column:
     return c.try_cast("decimal(38,18)")
 
 
+def sum_of_shares(c: Column) -> Column:
+    """Aggregate: sum of the doubles in ``c``, exact unless one of them is too large to be a printed share."""
+    return F.when(F.count(exact_share(c)) == F.count(c), F.sum(exact_share(c)).cast("double")).otherwise(F.sum(c))
+
+
 def mean_of_shares(c: Column, places: int = 2) -> Column:
-    """Aggregate: mean of the non-NULL doubles in ``c``, summed exactly and rounded once."""
-    return F.round(F.sum(exact_share(c)) / F.count(c), places).cast("double")
+    """Aggregate: mean of the non-NULL doubles in ``c``, rounded once; exact like :func:`sum_of_shares`."""
+    exact = F.round(F.sum(exact_share(c)) / F.count(c), places).cast("double")
+    return F.when(F.count(exact_share(c)) == F.count(c), exact).otherwise(F.round(F.avg(c), places))
 
 
 def mean_of_integers(c: Column, places: int = 1) -> Column:

@@ -198,3 +198,18 @@ SELECT * EXCLUDE (rn, object_name, line_no, landed_at) FROM (
     ORDER BY landed_at ASC NULLS LAST, object_name, line_no, {_TIE_BREAK}) AS rn
   FROM ({CANDIDATE_LINEAGE_SQL})) WHERE rn = 1
 """
+
+# The current table: per entry, the version that landed last.
+CURRENT_TABLE_SQL = f"""
+SELECT * EXCLUDE (rn, object_name, line_no, landed_at) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY election_year, district_code, name, party_normalized,
+      CASE WHEN district_code IS NULL OR name IS NULL THEN votes END
+    ORDER BY landed_at DESC NULLS LAST, object_name DESC, line_no DESC) AS rn
+  FROM ({CANDIDATE_LINEAGE_SQL})) WHERE rn = 1
+"""
+
+
+def over_c(rest: str) -> str:
+    """A query over the current table; ``rest`` may begin with further named subqueries."""
+    return f"WITH c AS ({CURRENT_TABLE_SQL}) {rest}"

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("sources", "landings", "district_rows", "pr_list_rows", "pr_party_rows")
+TABLES = ("sources", "landings", "district_rows", "pr_list_rows", "pr_party_rows", "electorate")
 
 
 @pytest.fixture(scope="session")

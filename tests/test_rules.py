@@ -10,11 +10,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ballotframe.functions.rounding import mean_of_shares
+from ballotframe.functions.rounding import mean_of_shares, sum_of_shares
 from ballotframe.operators.contests import with_contest_stats
 from ballotframe.plans import contests, jobs, reports
 from ballotframe.sources.schemas import CANDIDATE_SCHEMA
-from ballotframe.sources.sinks import append_table, ensure_database, replace_table_staged
+from ballotframe.sources.sinks import append_table, ensure_database, replace_table_partitions
 
 
 def candidates(spark, *rows):
@@ -40,7 +40,10 @@ def test_shares_count_in_full(spark):
     shares = spark.createDataFrame([(0.0049999,), (0.0050001,), (None,)], "s double")
     assert shares.agg(mean_of_shares(F.col("s"))).first()[0] == 0.01
     small = spark.createDataFrame([(1e-7,)] * 3, "s double")
-    assert small.agg(contests.exact_share_sum(F.col("s"))).first()[0] == 3e-7
+    assert small.agg(sum_of_shares(F.col("s"))).first()[0] == 3e-7
+    # A value far beyond any share counts in sum and mean alike.
+    huge = spark.createDataFrame([(1e25,), (10.0,), (None,)], "s double")
+    assert tuple(huge.agg(sum_of_shares(F.col("s")), mean_of_shares(F.col("s"))).first()) == (1e25, 5e24)
 
 
 def test_a_failed_repair_leaves_the_table(spark, tmp_path):
@@ -50,10 +53,11 @@ def test_a_failed_repair_leaves_the_table(spark, tmp_path):
     append_table(rows, table, str(tmp_path / "table"))
     failing = rows.withColumn("votes", F.raise_error(F.lit("made to fail")).cast("long"))
     with pytest.raises(Exception, match="made to fail"):
-        replace_table_staged(spark, failing, table, str(tmp_path / "bad"))
+        replace_table_partitions(failing, table)
     assert {r.name for r in spark.table(table).collect()} == {"a", "b"}
-    new = replace_table_staged(spark, rows.where("name = 'a'"), table, str(tmp_path / "good"))
-    assert [r.name for r in new.collect()] == ["a"] and spark.table(table).count() == 1
+    # Both rows of the table are replaced by one that is read from the table itself.
+    replace_table_partitions(spark.table(table).where("name = 'a'").unionByName(rows.where("name = 'b'").withColumn("votes", F.lit(7).cast("long"))), table)
+    assert sorted((r.name, r.votes) for r in spark.table(table).collect()) == [("a", rows.where("name = 'a'").first().votes), ("b", 7)]
     assert dict(spark.table(table).dtypes)["election_year"] == "bigint"
 
 

@@ -107,33 +107,28 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     root = members.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").select(
         "conv_id", *nothing, "n_convs", *[F.lit(None).cast("long").alias(f"up_{k}") for k in ("high", "low")]
     )
-    nodes = steps.groupBy(*KEY).agg(
-        F.count("*").alias("n_convs"), *[F.min(c).alias(c) for c in ("conv_id", "bytes", "up_high", "up_low")]
-    ).unionByName(root)
-    nodes.write.parquet(f"{folder}/nodes")
+    grouped = steps.groupBy(*KEY).agg(F.count("*").alias("n_convs"), *[F.min(c).alias(c) for c in ("conv_id", "bytes", "up_high", "up_low")])
+    parent = F.struct((F.col("depth") - 1).alias("depth"), F.col("up_high").alias("high"), F.col("up_low").alias("low"))
+    grouped.unionByName(root).select(
+        F.struct(*KEY).alias("node"), F.when(F.col("depth") > 0, parent).alias("parent"), "conv_id", "n_convs",
+        ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved"),
+    ).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    above = nodes.select(
-        F.col("conv_id").alias("parent_conv_id"), (F.col("depth") + 1).alias("depth"), F.col("high").alias("up_high"), F.col("low").alias("up_low")
-    )
-    nodes.join(above, ["depth", "up_high", "up_low"], "left").write.parquet(f"{folder}/tree")
-    tree = spark.read.parquet(f"{folder}/tree")
-
-    parent = F.when(F.col("depth") > 0, F.struct(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")))
-    named = tree.select(
-        F.struct("conv_id", "depth").alias("node"), parent.alias("parent"), ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens")
-    )
-    children = named.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    counted = named.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
-    counted = counted.withColumn("n_leaves", (F.col("n_children") == 0).cast("long"))
-    totals = subtree_totals(counted.select("node", "parent", "n_leaves", "saved_tokens"), ["n_leaves", "saved_tokens"], folder)
+    sums = {"n_leaves": "if(children = 0, 1L, 0L)", "saved_tokens": "own.saved"}
+    totals = subtree_totals(nodes.select("node", "parent", "saved"), sums, folder)
 
     last = steps.groupBy("conv_id").agg(F.max(F.struct(*KEY)).alias("last"))
     ends = members.join(last, "conv_id", "left").select("conv_id", *[F.coalesce(f"last.{k}", F.lit(0)).alias(k) for k in KEY])
-    return (
-        tree.join(_hash_of_ids(ends), list(KEY), "left").withColumn("node", F.struct("conv_id", "depth"))
-        .join(children, "node", "left").join(totals, "node")
-        .select(
-            "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", "saved_tokens",
-            F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
-        )
-    )
+    return spark.sql("""
+        WITH found AS (
+            SELECT node, any_value(own, true) AS own, sum(child) AS n_children, any_value(total, true) AS total, any_value(ends_sha256, true) AS ends_sha256
+            FROM (
+                SELECT stack(2, node, struct(parent, conv_id, n_convs), 0L, parent, null, 1L) AS (node, own, child), null AS total, null AS ends_sha256
+                FROM {nodes}
+                UNION ALL SELECT node, null, 0L, struct(n_leaves, saved_tokens), null FROM {totals}
+                UNION ALL SELECT struct(depth, high, low), null, 0L, null, ends_sha256 FROM {hashes})
+            WHERE node IS NOT NULL GROUP BY node)
+        SELECT own.conv_id, found.node.depth, above.conv_id AS parent_conv_id, own.n_convs, n_children, total.n_leaves, total.saved_tokens,
+            coalesce(ends_sha256, sha2('', 256)) AS ends_sha256
+        FROM found LEFT JOIN {nodes} above ON found.own.parent = above.node
+    """, nodes=nodes, totals=totals, hashes=_hash_of_ids(ends))

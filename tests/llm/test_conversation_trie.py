@@ -68,7 +68,7 @@ def test_subtree_totals_of_random_trees(spark, tmp_path):
     for node in range(399, 1, -1):
         total[parent[node]] += total[node]
     tree = spark.createDataFrame([(i, p, i) for i, p in enumerate(parent)], "node long, parent long, size long")
-    assert sorted(map(tuple, subtree_totals(tree, ["size"], str(tmp_path)).collect())) == list(enumerate(total))
+    assert sorted(map(tuple, subtree_totals(tree, {"size": "own.size"}, str(tmp_path)).collect())) == list(enumerate(total))
 
 
 def test_running_totals_go_on_over_slices(spark, tmp_path):

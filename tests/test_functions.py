@@ -129,3 +129,8 @@ def test_every_prefecture_is_in_one_pr_block():
 
     assert sorted(BLOCK_OF_CODE) == sorted(PREFECTURE_CODES.values())
     assert sum(len(m) for m in PR_BLOCKS.values()) == 47 and len(PR_BLOCKS) == 11
+
+
+def test_a_trailing_point_ends_a_number(spark):
+    row = spark.createDataFrame([("45.", "1,045.", ".")], "a string, b string, c string").select(*[truncated_count(c) for c in "abc"]).first()
+    assert tuple(row) == (45, 1045, None)

@@ -14,6 +14,7 @@ import base64
 import bisect
 import gzip
 import hashlib
+import itertools
 import json
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,10 @@ from ballotframe.sources.tables import read_table, run_dir
 
 #: Captures of an index block, bytes after which a task begins a new archive, and files a task keeps open.
 BLOCK_CAPTURES, ARCHIVE_BYTES, OPEN_FILES = 1000, 1_000_000_000, 32
+#: Captures of an index file, and compressed bytes of records that one task reads back, at most on average.
+FILE_CAPTURES, READ_BYTES = 1_000_000, 128_000_000
+#: Stands for a null ``page_id`` in the index, whose keys must be comparable.
+NO_PAGE = -(1 << 63)
 END = b"\r\n\r\n"
 
 
@@ -45,13 +50,17 @@ def url_key(url: Column) -> Column:
     )
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": _urn(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": "".join(c if c > " " else f"%{ord(c):02X}" for c in url or "about:blank"),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -59,7 +68,7 @@ def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None
         "Content-Length": len(body),
     }
     if refers_to is not None:
-        fields["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        fields["WARC-Refers-To"] = _urn(refers_to)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + END
@@ -74,7 +83,8 @@ def parse_record(record: bytes) -> dict:
     digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
     if not revisit and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+    page = lambda name: fields[name].removeprefix("<urn:page:").removesuffix(">")
+    number = lambda name: int(page(name)) if page(name) else None
     return {
         "page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "payload_bytes": size,
         "payload_digest": digest, "refers_to": number("WARC-Refers-To") if revisit else None,
@@ -86,13 +96,15 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Adds ``refers_to``: the largest ``page_id`` with an equal payload, null for that page itself.
 
     Payloads of fewer than ``least_bytes`` are always stored. Only digests are
-    grouped; a page's text moves once, by its own id.
+    grouped; a page's text moves once, by its own id. A page without an id is
+    stored in full.
     """
     payload = F.coalesce("html", F.lit(""))
-    sums = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    summed = pages.withColumn("digest", F.sha2(payload, 256))
+    sums = summed.where((F.octet_length(payload) >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest")
     last = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = sums.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left")
+    revisits = sums.join(last, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    return summed.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 _CAPTURES = "url_key string, page_id long, archive string, offset long, length long"
@@ -110,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
                 while row and out.tell() < ARCHIVE_BYTES:
                     key, page_id, url, html, refers_to = row
                     record = gzip.compress(_record(page_id, url, (html or "").encode(), refers_to, date), 6, mtime=0)
-                    found.append((key, page_id, name, out.tell(), len(record)))
+                    found.append((key, NO_PAGE if page_id is None else page_id, name, out.tell(), len(record)))
                     out.write(record)
                     row = next(rows, None)
             yield pa.RecordBatch.from_arrays(
@@ -120,27 +132,40 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     return pages.select(url_key(F.col("url")).alias("url_key"), "page_id", "url", "html", "refers_to").mapInArrow(write, _CAPTURES)
 
 
-def write_index(captures: DataFrame, folder: str) -> list[tuple[str, int, str]]:
-    """Write the sorted captures as index files; return the first key, its page and the name of each file."""
+def _tasks(spark: SparkSession, size: int, most: int) -> int:
+    """Tasks for work of a size: enough for every core, and for none to get more than ``most`` on average."""
+    return max(spark.sparkContext.defaultParallelism, 1 + size // most)
+
+
+IndexFile = tuple[str, int, str, int]
+
+
+def write_index(captures: DataFrame, folder: str) -> list[IndexFile]:
+    """Write the sorted captures as index files.
+
+    Returns of each file the first key, its page, the name, and the bytes of all records it lists.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         block = [row for _, row in zip(range(BLOCK_CAPTURES), rows)]
         if not block:
             return
-        first, directory = block[0], []
+        first, directory, size = block[0], [], 0
         with new_file(folder, ".index") as (name, out):
             while block:
                 data = zlib.compress(json.dumps(block).encode())
                 directory.append((*block[0][:2], out.tell(), len(data)))
+                size += sum(capture[-1] for capture in block)
                 out.write(data)
                 block = [row for _, row in zip(range(BLOCK_CAPTURES), rows)]
             data = zlib.compress(json.dumps(directory).encode())
             out.write(data + len(data).to_bytes(8, "little"))
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*first[:2], name)], names=["url_key", "page_id", "name"])
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*first[:2], name, size)], names=["url_key", "page_id", "name", "size"])
 
-    ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    return sorted(map(tuple, ordered.mapInArrow(write, "url_key string, page_id long, name string").collect()))
+    files = _tasks(captures.sparkSession, captures.count(), FILE_CAPTURES)
+    ordered = captures.repartitionByRange(files, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    return sorted(map(tuple, ordered.mapInArrow(write, "url_key string, page_id long, name string, size long").collect()))
 
 
 class _Files:
@@ -164,7 +189,7 @@ class _Files:
 class CaptureIndex:
     """Looks captures up; it keeps the directory and the block it used last."""
 
-    def __init__(self, folder: str, files: list[tuple[str, int, str]]) -> None:
+    def __init__(self, folder: str, files: list[IndexFile]) -> None:
         self.ranges, self.files = files, _Files(folder)
         self.directory: tuple[str, list] = ("", [])
         self.block: tuple[tuple, list] = ((), [])
@@ -176,19 +201,29 @@ class CaptureIndex:
             self.directory = name, json.loads(zlib.decompress(self.files.read(name, size - 8 - length, length)))
         return self.directory[1]
 
-    def find(self, key: str, page_id: int) -> tuple[str, int, int] | None:
-        """The archive, offset and length of a capture's record."""
-        place = bisect.bisect_right(self.ranges, (key, page_id), key=lambda r: r[:2]) - 1
+    def _block(self, name: str, offset: int, length: int) -> list:
+        if self.block[0] != (name, offset):
+            self.block = (name, offset), json.loads(zlib.decompress(self.files.read(name, offset, length)))
+        return self.block[1]
+
+    def find(self, key: str, page_id: int) -> Iterator[tuple[str, int, int]]:
+        """The archive, offset and length of each record of a page; repeated rows have several."""
+        wanted = [key, page_id]
+        # All captures of a page are in one file, as files are cut between keys.
+        place = bisect.bisect_right(self.ranges, tuple(wanted), key=lambda r: r[:2]) - 1
         if place < 0:
-            return None
+            return
         name = self.ranges[place][2]
         directory = self._directory(name)
-        _, _, offset, length = directory[bisect.bisect_right(directory, [key, page_id], key=lambda d: d[:2]) - 1]
-        if self.block[0] != (name, offset):
-            self.block = (name, offset), json.loads(zlib.decompress(self.files.read(name, offset, length)))
-        block = self.block[1]
-        at = bisect.bisect_left(block, [key, page_id], key=lambda c: c[:2])
-        return tuple(block[at][2:]) if at < len(block) and block[at][:2] == [key, page_id] else None
+        first = max(bisect.bisect_left(directory, wanted, key=lambda d: d[:2]) - 1, 0)
+        for *begin, offset, length in directory[first:]:
+            if begin > wanted:
+                return
+            block = self._block(name, offset, length)
+            at = bisect.bisect_left(block, wanted, key=lambda c: c[:2])
+            while at < len(block) and block[at][:2] == wanted:
+                yield tuple(block[at][2:])
+                at += 1
 
 
 _RECORDS = (
@@ -196,36 +231,39 @@ _RECORDS = (
 )
 
 
-def read_captures(wanted: DataFrame, folder: str, index: list[tuple[str, int, str]]) -> DataFrame:
+def read_captures(wanted: DataFrame, folder: str, index: list[IndexFile]) -> DataFrame:
     """The records of the captures in ``wanted`` (``url``, ``page_id``); one without a record gives no row.
 
-    Requests are sorted like the index, so each task reads the few blocks of its own range once.
+    Repeated requests count once, and a page stored several times gives each of
+    its records. Requests are sorted like the index, so each task reads the few
+    blocks of its own range once.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures, archives = CaptureIndex(folder, index), _Files(folder)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                places = map(captures.find, part.column(0).to_pylist(), part.column(1).to_pylist())
-                rows = [parse_record(gzip.decompress(archives.read(*p))) for p in places if p]
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        pages = (page for batch in batches for page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        places = (place for page in pages for place in captures.find(*page))
+        while rows := [parse_record(gzip.decompress(archives.read(*p))) for p in itertools.islice(places, 500)]:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema({
         "page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
         "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary(),
     })
-    keys = wanted.select(url_key(F.col("url")).alias("url_key"), "page_id")
-    ordered = keys.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    page_id = F.coalesce("page_id", F.lit(NO_PAGE)).alias("page_id")
+    keys = wanted.select(url_key(F.col("url")).alias("url_key"), page_id).distinct()
+    tasks = _tasks(wanted.sparkSession, sum(size for *_, size in index), READ_BYTES)
+    ordered = keys.repartitionByRange(tasks, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
     return ordered.mapInArrow(read, _RECORDS)
 
 
-def archive(pages: DataFrame, least_bytes: int = 0) -> tuple[str, list[tuple[str, int, str]]]:
+def archive(pages: DataFrame, least_bytes: int = 0) -> tuple[str, list[IndexFile]]:
     """Write pages to archives with an index: the folder of both and the index's files.
 
     Null HTML is an empty payload, a null URL the empty key. Other columns than
-    ``page_id``, ``url`` and ``html`` are not stored. Repeated rows give repeated
-    records, of which a lookup reads the first.
+    ``page_id``, ``url`` and ``html`` are not stored. Each row gives one record,
+    repeated rows too; a lookup finds all records of a page. A page without an
+    id is stored under its URL alone.
     """
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "archive")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -282,6 +282,16 @@ def test_archive_round_trip(spark, monkeypatch):
     assert keys == ["org,example,a)/x", "", "org,example,b:80)/?q"]
 
 
+def test_archive_keeps_repeated_and_unnumbered_pages(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 2)
+    rows = [(7, "http://a.example/", "x")] * 5 + [(7, "http://a.example/", "y"), (9, None, "x"), (None, None, "x"), (None, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder, index = web_archive.archive(pages)
+    read = web_archive.read_captures(pages, folder, index)
+    got = Counter((r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in read.collect())
+    assert got == {(7, 9, None): 5, (7, None, b"y"): 1, (9, None, b"x"): 1, (None, None, b"x"): 1, (None, None, b""): 1}
+
+
 def test_near_copies(spark):
     base = prose(5, 300, 5000).split()
     near = [*base[:100], "new", *base[101:]]

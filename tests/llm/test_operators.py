@@ -54,38 +54,56 @@ def test_hashed_words_do_not_depend_on_the_cut(monkeypatch):
     assert (whole == cut).all() and len(set(whole.tolist())) == 3
 
 
-def test_model_probabilities_add_up_and_base_score_is_exact(spark):
-    texts = ["a b a b c", "a b c", None, "", "B a d", "a b"]
-    docs = docs_of(spark, texts)
-    model = ngram_model.train(docs)
+def plain_model(texts, order):
+    """Interpolated modified Kneser-Ney from its definition: the probability of a word after a history."""
+    tables = {k: Counter() for k in range(1, order + 1)}
+    for text in texts:
+        line = ["<s>"] * (order - 1) + (text or "").lower().split() + ["</s>"]
+        tables[order].update(tuple(line[i - order + 1 : i + 1]) for i in range(order - 1, len(line)))
+    for k in range(order - 1, 0, -1):
+        tables[k].update(gram[1:] for gram in tables[k + 1])
+    off = {k: (0, *ngram_model.discounts(*[sum(n == i for n in t.values()) for i in (1, 2, 3, 4)])) for k, t in tables.items()}
+    followers = {k: {} for k in tables}
+    for k, table in tables.items():
+        for gram, n in table.items():
+            followers[k].setdefault(gram[:-1], []).append(n)
+
+    def chance(word, history, k=order):
+        if k == 0:
+            return 1 / (len(tables[1]) + 1)
+        context = tuple(history[len(history) - k + 1 :])
+        after = followers[k].get(context)
+        if not after:
+            return chance(word, history, k - 1)
+        n = tables[k][(*context, word)]
+        rest = sum(off[k][min(m, 3)] for m in after)
+        return (n - off[k][min(n, 3)] + rest * chance(word, history, k - 1)) / sum(after)
+
+    return chance, [gram[0] for gram in tables[1]]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("shard_bytes", [10**9, 900])
+def test_scores_match_the_definition(spark, monkeypatch, order, shard_bytes):
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(ngram_model, "MAPS_OPEN", 4)
+    texts = [*[prose(i, 60, 40) for i in range(60)], None, "", "B a d", "a b a b c"]
+    model = ngram_model.train(docs_of(spark, texts), order=order)
+    assert (model.shards > 9) == (shard_bytes == 900)
+    chance, words = plain_model(texts, order)
+    for history in (["<s>"] * 3, ["<s>", "w1", "w2"], ["w3", "w1", "w1"], ["zz"] * 3):
+        assert sum(chance(w, history) for w in [*words, "never seen"]) == pytest.approx(1)
     counts = Counter(w for t in texts for w in [*(t or "").lower().split(), "</s>"])
     n, v = sum(counts.values()), len(counts)
-    rows = {r.doc_id: r for r in ngram_model.score(docs_of(spark, ["a zz", None]), model).collect()}
-    base = sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in ("a", "zz", "</s>"))
-    assert rows[0].base_score == pytest.approx(base) and (rows[0].n_tokens, rows[0].n_known) == (3, 2)
-    assert rows[1].n_tokens == 1 and model.tokens == n
-    # One-word texts of every known word, one unknown word and the empty text cover all first tokens.
-    reader = ngram_model._Reader(model)
-    known = [w for w in counts if w != "</s>"]
-    first = [10 ** (reader.score([w])[3][0] - _end_given(reader, w)) for w in [*known, "zz"]]
-    assert sum(first) + 10 ** reader.score([""])[3][0] == pytest.approx(1)
-
-
-def _end_given(reader, word):
-    """log10 of the end's probability after ``word``: scores of "w w" and "w" differ by that of w after w."""
-    counts = {k: reader.score([" ".join([word] * k)])[3][0] for k in (1, 2, 3)}
-    token, previous, _ = ngram_model._tokens([word])
-    m, rows = reader.model, reader.word_rows(np.array([ngram_model.END, token[0]], dtype=np.uint64))
-    end, context = rows
-    off = np.array([0.0, *m.word_discounts])
-    low = (end["before"] - off[min(end["before"], 3)]) / m.pairs + m.low_share / (m.distinct + 1)
-    if context["total"] == 0:
-        return np.log10(low)
-    off = np.array([0.0, *m.pair_discounts])
-    n = reader.pair_counts(ngram_model._pair_keys(token[:1], np.array([ngram_model.END])))[0]
-    rest = off[1] * context["once"] + off[2] * context["twice"] + off[3] * context["more"]
-    assert counts[1] > counts[3]
-    return np.log10((n - off[min(n, 3)] + rest * low) / context["total"])
+    asked = [*texts[:5], "a zz", None, "w1 w2 zz w1 w2 w1", prose(99, 500, 60)]
+    rows = {r.doc_id: r for r in ngram_model.score(docs_of(spark, asked), model).collect()}
+    for i, text in enumerate(asked):
+        line = ["<s>"] * 3 + (text or "").lower().split() + ["</s>"]
+        own = line[3:]
+        assert (rows[i].n_tokens, rows[i].n_known) == (len(own), sum(w in counts for w in own))
+        assert rows[i].base_score == pytest.approx(sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
+        assert rows[i].score == pytest.approx(sum(np.log10(chance(w, line[:k])) for k, w in enumerate(line) if k >= 3))
+    assert model.tokens == n
 
 
 def test_empty_training_table(spark):

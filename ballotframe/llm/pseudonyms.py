@@ -8,7 +8,8 @@ equal values get equal pseudonyms in every document, so records stay linked.
 * telephone numbers keep their country code and their layout
 * IPv4 addresses stay IPv4 addresses
 * calendar dates stay dates of the same century, in the same notation
-* the name in an e-mail address becomes one of the same length
+* US social security and UK national insurance numbers stay valid ones in the same layout
+* the name in an e-mail address becomes one of the same length, or of 12 characters if it has other letters than A-Z
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from ballotframe.sources.tables import read_table
 ROUNDS = 10
 KEY_SETTING = "spark.ballotframe.pseudonymKey"
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}_.%+-])[\p{L}\p{M}\p{N}_.%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
+SOCIAL_SECURITY = r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w]|[.-]\d)"
+NATIONAL_INSURANCE = r"(?<!\w)[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z](?: ?\d\d){3} ?[A-D](?!\w)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)"
 DATE = r"(?<![\d./-])(?:(?:1[6-9]|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:1[6-9]|20)\d\d)(?![\d/-]|\.\d)"
@@ -143,11 +146,31 @@ def _email(match: Column, key: str) -> Column:
     name = F.substring_index(match, "@", 1)
     runs = F.regexp_extract_all(name, F.lit(r"[A-Za-z0-9]{1,12}|[^A-Za-z0-9]+"), F.lit(0))
     new = F.transform(runs, lambda r: F.when(r.rlike("^[A-Za-z0-9]"), _digits(F.lower(r), key, "email", 36)).otherwise(r))
-    return F.concat(F.array_join(new, ""), F.lit("@"), F.substring_index(match, "@", -1))
+    # Letters beyond A-Z have no alphabet of their own to be permuted in, so a keyed hash stands for such a name.
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(name)), 256)
+    hashed = F.lpad(F.lower(F.conv(F.substring(digest, 1, 15), 16, 36)), 12, "0")
+    return F.concat(F.when(name.rlike(r"[^\x00-\x7F]"), hashed).otherwise(F.array_join(new, "")), F.lit("@"), F.substring_index(match, "@", -1))
+
+
+def _social_security(match: Column, key: str) -> Column:
+    """Areas run from 001 to 899 without 666, groups from 01 to 99 and serial numbers from 0001 to 9999."""
+    area, group, serial = (F.substring(match, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    place = (area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1
+    left, right = F.lit(898 * 99).cast("long"), F.lit(9999).cast("long")
+    found = _permute(place * right + serial - 1, left, right, key, "social security")
+    place, serial = F.floor(found / right), found % right + 1
+    area = F.floor(place / 99) + 1
+    area = area + F.when(area >= 666, 1).otherwise(0)
+    return F.format_string("%03d-%02d-%04d", area, place % 99 + 1, serial)
+
+
+def _national_insurance(match: Column, key: str) -> Column:
+    return _in_layout(match, _digits(_only_digits(match), key, "national insurance"))
 
 
 _KINDS: tuple[tuple[str, Callable[[Column, str], Column]], ...] = (
-    (EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (CARD, _card), (PHONE, _phone),
+    (EMAIL, _email), (IPV4, _ipv4), (DATE, _date), (SOCIAL_SECURITY, _social_security),
+    (NATIONAL_INSURANCE, _national_insurance), (CARD, _card), (PHONE, _phone),
 )
 
 
@@ -167,7 +190,7 @@ def _personal(text: Column) -> Column:
     layouts = [F.regexp_extract_all(text, F.lit(f"{CARD_BEGIN}(?=({p}){CARD_END})"), F.lit(1)) for p in CARD_LAYOUTS]
     written = F.concat(*layouts, F.regexp_extract_all(text, F.lit(CARD), F.lit(0)))
     cards = F.array_distinct(F.filter(written, lambda c: F.call_function("luhn_check", _only_digits(c))))
-    before, after = ("|".join(f"(?:{p})" for p in kinds) for kinds in ((EMAIL, IPV4, DATE), (PHONE,)))
+    before, after = ("|".join(f"(?:{p})" for p in kinds) for kinds in ((EMAIL, IPV4, DATE, SOCIAL_SECURITY, NATIONAL_INSURANCE), (PHONE,)))
     card = F.concat(F.lit(f"|{CARD_BEGIN}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}|"))
     return F.when(text.rlike(r"\d(?:[ -]?\d){12}") & (F.size(cards) > 0), F.concat(F.lit(before), card, F.lit(after))).otherwise(
         f"{before}|{after}"
@@ -183,19 +206,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    found = F.regexp_extract_all(text, F.col("_personal"), F.lit(0))
-    new = (
-        docs.withColumn("_personal", _personal(F.col(text)))
-        .withColumn("_found", F.when(F.rlike(text, F.col("_personal")), found))
-        .withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    )
-    between = F.split(text, F.col("_personal"))
-    joined = F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"])
+    # Longer than any name of the table, so that no column of it is replaced.
+    taken = max(docs.columns, key=len)
+    personal, found, new = (f"{taken}_{name}" for name in ("personal", "found", "new"))
+    between = F.split(text, F.col(personal))
+    joined = F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    changed = F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda differs: differs)
     return (
-        new.withColumn("replaced", F.when(F.col("_found").isNull(), 0).otherwise(F.size(changed)).cast("long"))
-        .withColumn(text, F.when(F.col("_found").isNull(), F.col(text)).otherwise(F.array_join(joined, "")))
-        .drop("_personal", "_found", "_new")
+        docs.withColumn(personal, _personal(F.col(text)))
+        .withColumn(found, F.when(F.rlike(text, F.col(personal)), F.regexp_extract_all(text, F.col(personal), F.lit(0))))
+        .withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
+        .withColumn("replaced", F.when(F.col(found).isNull(), 0).otherwise(F.size(changed)).cast("long"))
+        .withColumn(text, F.when(F.col(found).isNull(), F.col(text)).otherwise(F.array_join(joined, "")))
+        .drop(personal, found, new)
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -153,6 +154,24 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert pseudonyms.pseudonymise(docs_of(spark, [numbers]), "secret").first().text == numbers
 
 
+def test_national_numbers_and_names_in_other_letters(spark):
+    """All addresses and numbers are made up, but for a social security number that was printed in advertisements."""
+    texts = ["josé@example.org and иван@example.org, José@example.org", "SSN 078-05-1120.", "NI AB 12 34 56 C", "000-12-3456 078-05-11201"]
+    docs = docs_of(spark, texts).withColumn("_found", F.lit("kept")).withColumn("_new", F.lit(1)).withColumn("_personal", F.lit(2))
+    rows = pseudonyms.pseudonymise(docs, "secret").orderBy("doc_id").collect()
+    assert {(r._found, r._new, r._personal) for r in rows} == {("kept", 1, 2)}
+    first, second, third = (part.split("@")[0].split(" ")[-1] for part in rows[0].text.split("example.org")[:3])
+    assert first == third != second and "jos" not in rows[0].text and "иван" not in rows[0].text and rows[0].replaced == 3
+    assert rows[1].text != texts[1] and rows[1].replaced == 1
+    assert re.fullmatch(r"SSN (?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\.", rows[1].text)
+    assert re.fullmatch(r"NI AB \d\d \d\d \d\d C", rows[2].text) and rows[2].text != texts[2]
+    assert rows[3].text == texts[3]
+    numbers = [f"{a:03d}-{g:02d}-{s:04d}" for a in (1, 665, 667, 899) for g in (1, 99) for s in (1, 500, 9999)]
+    table = spark.createDataFrame([(n,) for n in numbers], "n string")
+    new = {r[0] for r in table.select(pseudonyms.pseudonym(F.col("n"), "secret")).collect()}
+    assert len(new) == len(numbers) and all(re.fullmatch(pseudonyms.SOCIAL_SECURITY, n) for n in new)
+
+
 def test_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(pseudonyms._digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "test").alias("v"))
     assert sorted(r.v for r in values.collect()) == [f"{i:03d}" for i in range(1000)]

@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +22,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ballotframe.llm.words import slices
 from ballotframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Bytes of text dealt to each group on average; a group's tokens are held in one task.
 GROUP_BYTES = 16_000_000
-#: Bytes that a worker spends on remembering the ids of words, and what Python needs for each besides its bytes.
-WORDS_HELD, WORD_OVERHEAD = 1 << 25, 150
+#: Characters of text tokenised at a time.
+TEXT_HELD = 1 << 20
+#: Bytes that a worker spends on remembering the ids of words and of their pieces, which take longer to find
+#: again, and what Python needs for each besides its bytes.
+WORDS_HELD, PIECES_HELD, WORD_OVERHEAD = 1 << 25, 1 << 26, 150
 
 #: Words of these characters tokenise piece by piece: runs of letters, single digits, runs of marks.
 _PLAIN = re.compile(r"[!-&(-~à-öø-ÿ]+")
-_PIECES = re.compile(r"[a-zà-öø-ÿ]+|[0-9]|[^a-z0-9à-öø-ÿ]+")
+_PIECES = re.compile(r"[a-zà-öø-ÿ]+|[0-9]|\n|[^a-z0-9à-öø-ÿ\n]+")
+#: Stands between the ids of two words; no id has these bytes.
+_BREAK = b"\xff\xff\xff\xff"
 
 
 def _byte_letters() -> dict[int, str]:
-    """The characters that byte-level vocabularies write bytes as: printable ones stand for themselves."""
+    """The characters that byte-level vocabularies write bytes as, for ``str.translate``: printable ones stand for themselves."""
     kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in kept]
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit numbers, tokenising each distinct word once.
+    """Token ids of texts, as little-endian 32-bit numbers, tokenising the new words of many texts at once.
 
     For lower-casing byte-level vocabularies that drop white space, so that a
     text's ids are those of its words in order. Words with rarer characters, and
@@ -55,38 +62,43 @@ class WordEncoder:
         self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.held = 0
+        self.pieces = {"\n": _BREAK}
+        self.words_held = self.pieces_held = 0
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            # Printable ASCII characters are spelled as themselves.
-            spelled = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
-            ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-            self.held += len(piece) + len(self.pieces[piece]) + WORD_OVERHEAD
-        return self.pieces[piece]
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        lower = text.lower()
-        if len(lower) == len(text) and _PLAIN.fullmatch(lower):
-            return b"".join(map(self._piece, _PIECES.findall(lower)))
-        return self._whole(text)
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._whole(text)
-        words = text.encode("utf-8").split()
-        if self.held > WORDS_HELD:
-            self.words, self.pieces, self.held = {}, {}, 0
-        for word in set(words).difference(self.words):
-            self.words[word] = self._word(word)
-            self.held += len(word) + len(self.words[word]) + WORD_OVERHEAD
-        return b"".join(map(self.words.__getitem__, words))
+        # Printable ASCII characters are spelled as themselves.
+        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Find the ids of new words. Their pieces are looked up in one go, a line for each word."""
+        lower = b"\n".join(words).decode("utf-8").lower().split("\n")
+        plain = [_PLAIN.fullmatch(word) is not None for word in lower]
+        pieces = _PIECES.findall("\n".join(compress(lower, plain)))
+        if self.pieces_held > PIECES_HELD:
+            self.pieces, self.pieces_held = {"\n": _BREAK}, 0
+        for piece in set(pieces).difference(self.pieces):
+            self.pieces[piece] = ids = self._piece(piece)
+            self.pieces_held += len(piece) + len(ids) + WORD_OVERHEAD
+        found = dict(zip(compress(words, plain), b"".join(map(self.pieces.__getitem__, pieces)).split(_BREAK)))
+        found |= {word: self._whole(word.decode("utf-8")) for word, known in zip(words, plain) if not known}
+        self.words |= found
+        self.words_held += sum(map(len, found)) + sum(map(len, found.values())) + WORD_OVERHEAD * len(found)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        whole = [any(s in text for s in self.special) for text in texts]
+        split = [[] if w else text.encode("utf-8").split() for text, w in zip(texts, whole)]
+        if self.words_held > WORDS_HELD:
+            self.words, self.words_held = {}, 0
+        new = set().union(*split).difference(self.words)
+        if new:
+            self._learn(list(new))
+        return [self._whole(t) if w else b"".join(map(self.words.__getitem__, own)) for t, w, own in zip(texts, whole, split)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -108,9 +120,10 @@ def token_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text: st
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for row in range(0, len(batch), 500):
-                part = batch.slice(row, 500)
-                whole = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for rows in slices(texts, TEXT_HELD):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                whole = [ids + end for ids in encoder.encode(texts[rows])]
                 found = [(i, at, ids[at : at + most], len(ids) // 4) for i, ids in enumerate(whole) for at in range(0, len(ids), most)]
                 owner, start, ids, total = map(list, zip(*found))
                 yield pa.RecordBatch.from_arrays(

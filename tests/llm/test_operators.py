@@ -193,6 +193,16 @@ def test_packing_keeps_every_token(spark):
         assert sum(r.length for r in rows) <= packing.SEQUENCE_TOKENS
 
 
+def test_pieces_of_words_are_tokenised_once(monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_HELD", 0)
+    encoder, found = packing.WordEncoder(packing.vocabulary()), []
+    tokenise = encoder._piece
+    monkeypatch.setattr(encoder, "_piece", lambda piece: found.append(piece) or tokenise(piece))
+    first = encoder.encode(["Rain, rain again.", "again 1,200 rains"])
+    assert encoder.encode(["Rain, rain again.", "again 1,200 rains"]) == first
+    assert len(found) == len(set(found))
+
+
 def test_first_fit_matches_a_plain_scan():
     lengths = np.sort(np.random.default_rng(2).integers(1, 100, 200))[::-1]
     room, expected = [100] * 200, []

@@ -10,7 +10,8 @@ missing. Two nodes are linked when they share a blocking key:
 Each block links its members to the block's smallest node (a star, never
 all pairs), and connected components over those links give a person id
 by label propagation. Each round is checkpointed to the shared folder, so
-the lineage stays short and a lost executor only repeats one round.
+the lineage stays short and a lost executor only repeats one round. The rows
+themselves are written there first, as every step reads them again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ballotframe.functions.text import remove_all_whitespace
 from ballotframe.plans.load import deduplicated_candidates
-from ballotframe.sources.tables import shared_dir
+from ballotframe.sources.tables import run_dir, shared_dir
 
 
 def person_nodes(b: DataFrame) -> DataFrame:
@@ -68,19 +69,17 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     component diameter, which star edges keep small.
     """
     shared_dir(spark)
+    edges = edges.checkpoint()
     labels = vertices.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         offers = edges.join(labels, edges.src == labels.node).groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("offer")
         )
         updated = labels.join(offers, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "node", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("changed")
         ).checkpoint()
-        changed = updated.alias("u").join(labels.alias("l"), "node").where(
-            F.col("u.label") != F.col("l.label")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "label")
+        if updated.where("changed").isEmpty():
             return labels
 
 
@@ -89,11 +88,14 @@ def candidate_identity_of(spark: SparkSession, b: DataFrame) -> DataFrame:
 
     A row with neither name nor reading is nobody in particular: both are NULL.
     """
+    payload = ["election_year", "district_code", "name", "yomi", "party_normalized", "votes"]
+    staged = f"{run_dir(spark, 'candidate_identity')}/rows"
+    b.select(*payload, "lastname", "firstname").write.parquet(staged)
+    b = spark.read.parquet(staged)
     nodes = person_nodes(b)
     vertices = nodes.select("node").distinct()
     labels = connected_components(spark, vertices, star_edges(nodes))
     people = labels.groupBy("label").agg(F.count(F.lit(1)).alias("variants"))
-    payload = ["election_year", "district_code", "name", "yomi", "party_normalized", "votes"]
     known = nodes.join(labels, "node").join(people, "label").select(
         *payload, F.col("label").alias("person_id"), F.col("variants").cast("long").alias("variants")
     )

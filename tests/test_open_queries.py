@@ -76,6 +76,23 @@ def test_label_suggestions(spark, tiny_dir):
         assert got["れい"].suggested_party == "れいわ新選組"
 
 
+def counted_reads(spark, b):
+    """``b`` and a counter of how often its rows are made."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(votes):
+        reads.add(1)
+        return votes
+
+    return b.withColumn("votes", F.udf(read, "long")("votes")), reads
+
+
+def test_identity_makes_its_rows_once(spark):
+    rows = [(2021, "13-01", f"山田 {i}郎", f"やまだ {i % 3}", "山田", f"{i}郎", "A", i) for i in range(9)]
+    b, reads = counted_reads(spark, spark.createDataFrame(rows, "election_year long, district_code string, name string, yomi string, lastname string, firstname string, party_normalized string, votes long"))
+    assert len(identity.candidate_identity_of(spark, b).collect()) == len(rows) == reads.value
+
+
 def test_win_model_ranks_winners_on_held_out_year(spark, small_dir):
     scored = model.win_model(spark, small_dir)
     b = load.deduplicated_candidates(spark, small_dir).where(

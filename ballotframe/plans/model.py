@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ballotframe.operators.contests import with_contest_stats
 from ballotframe.plans.load import deduplicated_candidates
+from ballotframe.sources.tables import run_dir
 
 CATEGORIES = ("party_normalized", "status", "prefecture_code")
 NUMBERS = ("age", "previous", "contest_size", "is_dual", "is_endorsed", "is_incumbent")
@@ -61,7 +62,11 @@ def _with_category_values(df: DataFrame) -> DataFrame:
 
 
 def win_model_of(b: DataFrame, score_year: int = 2024) -> DataFrame:
-    features = _with_category_values(model_features(b))
+    """Score the rows of ``score_year``. The features are written once, as every stage of the model reads them."""
+    spark = b.sparkSession
+    staged = f"{run_dir(spark, 'win_model')}/features"
+    _with_category_values(model_features(b)).write.parquet(staged)
+    features = spark.read.parquet(staged)
     train = features.where(
         (F.col("election_year") < score_year) & F.col("win_smd").isNotNull()
     ).withColumn("label", F.col("win_smd").cast("double"))

@@ -93,6 +93,14 @@ def test_identity_makes_its_rows_once(spark):
     assert len(identity.candidate_identity_of(spark, b).collect()) == len(rows) == reads.value
 
 
+def test_win_model_makes_its_rows_once(spark):
+    rows = [(year, "13-01", f"n{i}", "A", i, "新", "13", i % 2 == 0, 40 + i, i, False, None) for year in (2021, 2024) for i in range(6)]
+    b, reads = counted_reads(spark, spark.createDataFrame(rows, "election_year long, district_code string, name string, party_normalized string, votes long, status string, prefecture_code string, win_smd boolean, age long, previous long, duplicate boolean, recommended string"))
+    assert len(model.win_model_of(b).collect()) == 6
+    # Once for the rows and once for the sizes of their contests.
+    assert reads.value <= 2 * len(rows)
+
+
 def test_win_model_ranks_winners_on_held_out_year(spark, small_dir):
     scored = model.win_model(spark, small_dir)
     b = load.deduplicated_candidates(spark, small_dir).where(

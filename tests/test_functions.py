@@ -20,7 +20,9 @@ from ballotframe.functions import (
 )
 from ballotframe.functions.lookups import PARTY_ALIASES, PREFECTURE_CODES, alias_table
 from ballotframe.functions.numbers import decimal_number
-from ballotframe.functions.text import WHITESPACE
+from ballotframe.functions.text import WHITESPACE, strip
+from ballotframe.plans.load import typed_candidates
+from ballotframe.sources.schemas import RAW_DISTRICT_SCHEMA
 
 
 def one_column(spark, values, expr):
@@ -134,3 +136,15 @@ def test_every_prefecture_is_in_one_pr_block():
 def test_a_trailing_point_ends_a_number(spark):
     row = spark.createDataFrame([("45.", "1,045.", ".")], "a string, b string, c string").select(*[truncated_count(c) for c in "abc"]).first()
     assert tuple(row) == (45, 1045, None)
+
+
+def test_strip_removes_only_white_space_at_the_ends(spark):
+    inner = ["a", "7", "~", "、", "山 田", "\x7f", "é", "😀", "\u200b"]
+    texts = [*inner, "", None, *WHITESPACE, *[f"{s}{t}" for s in WHITESPACE for t in inner], *[f"{t}{s}" for s in WHITESPACE for t in inner]]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip("t").alias("s")).collect()
+    assert all(r.s == (None if r.t is None else r.t.strip()) for r in found)
+
+
+def test_long_rows_are_cleaned_by_compiled_code(spark):
+    typed_candidates(spark.createDataFrame([], RAW_DISTRICT_SCHEMA))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

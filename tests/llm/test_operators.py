@@ -113,6 +113,27 @@ def test_empty_training_table(spark):
     assert (model.tokens, row.n_known, row.base_score) == (0, 0, 0.0)
 
 
+def test_ngrams_travel_in_few_bytes_and_arrive_unchanged():
+    rng = np.random.default_rng(3)
+    words = rng.integers(3, 1 << 48, 200_000, dtype=np.uint64)
+    # Three in four words are frequent; the others are spread over all, the last tenth of them without a number.
+    drawn = np.where(rng.random((3, 30_000)) < 0.75, rng.integers(0, 500, (3, 30_000)), rng.integers(0, 200_000, (3, 30_000)))
+    grams = {f"w{i}": words[column] for i, column in enumerate(drawn)} | {"count": np.ones(30_000, np.int64)}
+    known = ngram_model.WordNumbers(words[:180_000])
+    packed = ngram_model._pack(known, grams, {name: grams[name] for name in ("w1", "count")})
+    back, single = ngram_model._unpack(known, *packed)
+    assert sorted(zip(*(c.tolist() for c in back.values()))) == sorted(zip(*(c.tolist() for c in grams.values())))
+    assert sorted(single["w1"].tolist()) == sorted(grams["w1"].tolist())
+    assert sum(map(len, ngram_model._pack(known, grams))) < 5 * 30_000
+
+
+def test_ngrams_known_alike_are_stored_once():
+    known = {"before": np.tile([1, 70_000, 2], 1000), "total": np.tile([3, 3, 0], 1000)}
+    kind, kinds = ngram_model._kinds(known)
+    assert kind.nbytes == 3000 and len(kinds["total"]) == 3
+    assert all((kinds[name][kind] == column).all() for name, column in known.items())
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = [
         "Pay 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112.",

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ballotframe.functions.rounding import mean_of_shares, sum_of_shares
 from ballotframe.operators.contests import with_contest_stats
 from ballotframe.plans import contests, jobs, reports
-from ballotframe.sources.schemas import CANDIDATE_SCHEMA
+from ballotframe.plans.load import typed_candidates
+from ballotframe.sources.schemas import CANDIDATE_SCHEMA, RAW_DISTRICT_SCHEMA
 from ballotframe.sources.sinks import append_table, ensure_database, replace_table_partitions
 
 
@@ -73,3 +74,9 @@ def test_a_damaged_table_stops_the_merge(spark, tmp_path):
 def test_reports_shuffle_only_their_columns(spark, tiny_dir):
     plan = reports.party_votes_by_year(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "recommended" not in plan.split("Relation")[0] and "first_kana" not in plan.split("Relation")[0]
+
+
+def test_a_task_reads_and_writes_without_holding_millions_of_lines(spark):
+    typed_candidates(spark.createDataFrame([], RAW_DISTRICT_SCHEMA))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 20

@@ -76,6 +76,12 @@ def test_reports_shuffle_only_their_columns(spark, tiny_dir):
     assert "recommended" not in plan.split("Relation")[0] and "first_kana" not in plan.split("Relation")[0]
 
 
+@pytest.mark.parametrize("query", [contests.contest_integrity])
+def test_queries_shuffle_only_their_columns(spark, tiny_dir, query):
+    plan = query(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS first_kana" not in plan and "AS lastname" not in plan
+
+
 @pytest.mark.parametrize("query", [contests.loss_ratio, contests.vshare_recompute])
 def test_lines_are_cleaned_once(spark, tiny_dir, query):
     assert not [f for f in query(spark, tiny_dir).inputFiles() if "district_rows" in f]

@@ -6,6 +6,8 @@ while the loaded table keeps every version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,25 +22,26 @@ from ballotframe.sources.tables import read_table, run_dir
 ENTRY = ("election_year", "district_code", "name", "party_normalized")
 
 
-def latest_versions(lines: DataFrame, landings: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame, landings: DataFrame, columns: Sequence[str] = CANDIDATE_COLUMNS) -> DataFrame:
     """One row per entry, from its version that landed last.
 
     Versions agree in year, district, name and party; without a district or a
     name their votes must agree too. An object missing from ``landings`` counts as
     the earliest. Then the largest object name and the highest line number win.
+    Beside those four, only ``columns`` are read, shuffled and returned.
     """
     typed = typed_with_reason(lines).where(F.col("reason").isNull())
     timed = typed.join(landings.select("object_name", "landed_at"), "object_name", "left")
     unnamed = F.col("district_code").isNull() | F.col("name").isNull()
-    payload = [c for c in CANDIDATE_COLUMNS if c not in ENTRY]
+    payload = [c for c in CANDIDATE_COLUMNS if c in columns and c not in ENTRY]
     last = F.max(F.struct("landed_at", "object_name", "line_no", *payload)).alias("last")
     groups = timed.groupBy(*ENTRY, unnamed.alias("unnamed"), F.when(unnamed, F.col("votes")).alias("own_votes"))
-    return groups.agg(last).select(*[F.col(c if c in ENTRY else f"last.{c}").alias(c) for c in CANDIDATE_COLUMNS])
+    return groups.agg(last).select(*[F.col(c if c in ENTRY else f"last.{c}").alias(c) for c in CANDIDATE_COLUMNS if c in ENTRY or c in payload])
 
 
-def current_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every entry among all landed district lines."""
-    return latest_versions(district_lines(spark, data_dir), read_table(spark, data_dir, "landings"))
+def current_candidates(spark: SparkSession, data_dir: str, columns: Sequence[str] = CANDIDATE_COLUMNS) -> DataFrame:
+    """The latest version of every entry among all landed district lines, or just ``columns`` of it beside the entry."""
+    return latest_versions(district_lines(spark, data_dir), read_table(spark, data_dir, "landings"), columns)
 
 
 def current_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +63,4 @@ def endorsement_results_of(current: DataFrame) -> DataFrame:
 
 def endorsement_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How candidates fared with each endorsing party, beside those whom nobody endorsed."""
-    return endorsement_results_of(current_candidates(spark, data_dir))
+    return endorsement_results_of(current_candidates(spark, data_dir, ["recommended", "win_smd", "votes"]))

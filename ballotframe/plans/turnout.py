@@ -36,7 +36,7 @@ def turnout_of(current: DataFrame, electorate: DataFrame) -> DataFrame:
 
 def turnout_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes for candidates as a percentage of the registered voters, per district and election year."""
-    return turnout_of(current_candidates(spark, data_dir), read_table(spark, data_dir, "electorate"))
+    return turnout_of(current_candidates(spark, data_dir, ["votes"]), read_table(spark, data_dir, "electorate"))
 
 
 def urban_rural_votes_of(current: DataFrame, electorate: DataFrame) -> DataFrame:

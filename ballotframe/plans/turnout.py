@@ -59,7 +59,7 @@ def urban_rural_votes_of(current: DataFrame, electorate: DataFrame) -> DataFrame
 
 def urban_rural_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How parties do in urban, suburban and rural districts, per election year."""
-    return urban_rural_votes_of(current_candidates(spark, data_dir), read_table(spark, data_dir, "electorate"))
+    return urban_rural_votes_of(current_candidates(spark, data_dir, ["win_smd", "votes"]), read_table(spark, data_dir, "electorate"))
 
 
 _REGISTER = f"""

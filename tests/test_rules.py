@@ -76,7 +76,7 @@ def test_reports_shuffle_only_their_columns(spark, tiny_dir):
     assert "recommended" not in plan.split("Relation")[0] and "first_kana" not in plan.split("Relation")[0]
 
 
-@pytest.mark.parametrize("query", [contests.contest_integrity, current.endorsement_results, members.party_strongholds, turnout.turnout_by_district, turnout.urban_rural_votes])
+@pytest.mark.parametrize("query", [contests.contest_integrity, contests.split_vote_losses, current.endorsement_results, members.party_strongholds, turnout.turnout_by_district, turnout.urban_rural_votes])
 def test_queries_shuffle_only_their_columns(spark, tiny_dir, query):
     plan = query(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS first_kana" not in plan and "AS lastname" not in plan

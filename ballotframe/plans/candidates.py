@@ -59,7 +59,7 @@ FROM b WHERE name IS NOT NULL AND yomi IS NOT NULL GROUP BY ALL
 
 def party_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates who stood for a different party at their next election."""
-    b = with_person_keys(deduplicated_candidates(spark, data_dir)).where(
+    b = with_person_keys(deduplicated_candidates(spark, data_dir, ["yomi"])).where(
         F.col("election_year").isNotNull() & F.col("party_normalized").isNotNull()
     )
     stood = b.select(*PERSON, "election_year", "party_normalized").distinct()

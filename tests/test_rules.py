@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ballotframe.functions.rounding import mean_of_shares, sum_of_shares
 from ballotframe.operators.contests import with_contest_stats
+from ballotframe.plans import candidates as people
 from ballotframe.plans import contests, current, jobs, members, reports, turnout
 from ballotframe.plans.load import typed_candidates
 from ballotframe.sources.schemas import CANDIDATE_SCHEMA, RAW_DISTRICT_SCHEMA
@@ -76,7 +77,10 @@ def test_reports_shuffle_only_their_columns(spark, tiny_dir):
     assert "recommended" not in plan.split("Relation")[0] and "first_kana" not in plan.split("Relation")[0]
 
 
-@pytest.mark.parametrize("query", [contests.contest_integrity, contests.split_vote_losses, current.endorsement_results, members.party_strongholds, turnout.turnout_by_district, turnout.urban_rural_votes])
+@pytest.mark.parametrize("query", [
+    contests.contest_integrity, contests.split_vote_losses, current.endorsement_results, members.party_strongholds,
+    people.party_switchers, turnout.turnout_by_district, turnout.urban_rural_votes,
+])
 def test_queries_shuffle_only_their_columns(spark, tiny_dir, query):
     plan = query(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS first_kana" not in plan and "AS lastname" not in plan

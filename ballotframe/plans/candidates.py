@@ -14,6 +14,8 @@ from ballotframe.functions.rounding import mean_of_integers, pct
 from ballotframe.functions.text import remove_all_whitespace
 from ballotframe.plans import sqltext as q
 from ballotframe.plans.load import deduplicated_candidates
+from ballotframe.sources.schemas import LOGICAL_KEY
+from ballotframe.sources.tables import written_once
 
 PERSON = ("name_key", "yomi_key")
 
@@ -29,17 +31,26 @@ def with_person_keys(b: DataFrame) -> DataFrame:
     )
 
 
+def _different(c: Column | str) -> Column:
+    """Aggregate: the number of distinct values, for years, parties and districts, of which a person has few.
+
+    Several ``count_distinct`` in one aggregation would copy every row for each of them.
+    """
+    return F.size(F.collect_set(c)).cast("long")
+
+
 def candidate_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's career: elections, first and last year, wins, parties, districts."""
-    b = with_person_keys(deduplicated_candidates(spark, data_dir))
+    rows = deduplicated_candidates(spark, data_dir, ["yomi", "win_smd", "win_pr"])
+    b = with_person_keys(written_once(rows.select(*LOGICAL_KEY, "yomi", "win_smd", "win_pr"), "candidate_careers"))
     return b.groupBy(*PERSON).agg(
-        F.count_distinct("election_year").alias("elections"),
+        _different("election_year").alias("elections"),
         F.min("election_year").alias("first_year"),
         F.max("election_year").alias("last_year"),
-        F.count_distinct(F.when(F.col("win_smd"), F.col("election_year"))).alias("smd_wins"),
-        F.count_distinct(F.when(F.col("win_pr"), F.col("election_year"))).alias("pr_wins"),
-        F.count_distinct("party_normalized").alias("parties"),
-        F.count_distinct("district_code").alias("districts"),
+        _different(F.when(F.col("win_smd"), F.col("election_year"))).alias("smd_wins"),
+        _different(F.when(F.col("win_pr"), F.col("election_year"))).alias("pr_wins"),
+        _different("party_normalized").alias("parties"),
+        _different("district_code").alias("districts"),
     )
 
 

@@ -86,11 +86,15 @@ def test_queries_shuffle_only_their_columns(spark, tiny_dir, query):
     assert "AS first_kana" not in plan and "AS lastname" not in plan
 
 
-@pytest.mark.parametrize("query", [contests.loss_ratio, contests.vshare_recompute])
+@pytest.mark.parametrize("query", [contests.loss_ratio, contests.vshare_recompute, people.candidate_careers])
 def test_lines_are_cleaned_once(spark, tiny_dir, query):
     assert not [f for f in query(spark, tiny_dir).inputFiles() if "district_rows" in f]
 
 
+def test_careers_are_counted_without_copying_rows(spark, tiny_dir):
+    assert "Expand" not in people.candidate_careers(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_task_reads_and_writes_without_holding_millions_of_lines(spark):
     typed_candidates(spark.createDataFrame([], RAW_DISTRICT_SCHEMA))
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"

@@ -10,7 +10,7 @@ means, so every scored row gets a probability.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -64,14 +64,16 @@ def _with_category_values(df: DataFrame) -> DataFrame:
 def win_model_of(b: DataFrame, score_year: int = 2024) -> DataFrame:
     """Score the rows of ``score_year``. The features are written once, as every stage of the model reads them."""
     spark = b.sparkSession
-    staged = f"{run_dir(spark, 'win_model')}/features"
+    run = run_dir(spark, "win_model")
+    staged = f"{run}/features"
     _with_category_values(model_features(b)).write.parquet(staged)
     features = spark.read.parquet(staged)
     train = features.where(
         (F.col("election_year") < score_year) & F.col("win_smd").isNotNull()
     ).withColumn("label", F.col("win_smd").cast("double"))
-    fitted = win_pipeline().fit(train)
-    scored = fitted.transform(features.where(F.col("election_year") == score_year))
+    # A model just trained holds on to its session, which can't be sent to tasks once a load has counted its rows. One read back does not.
+    win_pipeline().fit(train).save(f"{run}/model")
+    scored = PipelineModel.load(f"{run}/model").transform(features.where(F.col("election_year") == score_year))
     return scored.select(
         *IDENTITY, vector_to_array("probability")[1].alias("win_probability")
     )

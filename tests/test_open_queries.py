@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ballotframe.functions.text import WHITESPACE
@@ -93,6 +94,12 @@ def test_identity_makes_its_rows_once(spark):
     assert len(identity.candidate_identity_of(spark, b).collect()) == len(rows) == reads.value
 
 
+def test_win_model_scores_after_a_load_has_counted_its_rows(spark, tiny_dir):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("*").alias("rows")).collect()
+    assert counted.get["rows"] == 3 and model.win_model(spark, tiny_dir).where("win_probability IS NULL").count() == 0
+
+
 def test_win_model_makes_its_rows_once(spark):
     rows = [(year, "13-01", f"n{i}", "A", i, "新", "13", i % 2 == 0, 40 + i, i, False, None) for year in (2021, 2024) for i in range(6)]
     b, reads = counted_reads(spark, spark.createDataFrame(rows, "election_year long, district_code string, name string, party_normalized string, votes long, status string, prefecture_code string, win_smd boolean, age long, previous long, duplicate boolean, recommended string"))
